@@ -150,3 +150,123 @@ def unique_strings(arr: pa.Array) -> tuple[pa.Array, np.ndarray]:
         arr = arr.combine_chunks()
     enc = arr.fill_null("").dictionary_encode()
     return enc.dictionary, enc.indices.to_numpy(zero_copy_only=False)
+
+
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on uint64 arrays."""
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
+
+
+def keyed_uniform_np(seed: int, epoch: int, steps: np.ndarray, width: int) -> np.ndarray:
+    """Uniform draws ``(len(steps), width)`` determined by (seed, epoch,
+    step, unit), so a retried task draws the same dropout masks."""
+    with np.errstate(over="ignore"):
+        base = _mix64(np.uint64(seed & 0xFFFFFFFF) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(epoch))
+        x = base ^ _mix64(steps.astype(np.uint64)[:, None] * np.uint64(0xD1B54A32D192ED03)
+                          + np.arange(width, dtype=np.uint64)[None, :])
+        return (_mix64(x) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def dropout_keep(seed: int, epoch: int, steps: np.ndarray, width: int, rate: float) -> np.ndarray | None:
+    """Inverted-dropout multipliers: 0 with probability ``rate``, else
+    ``1 / (1 - rate)``."""
+    if rate <= 0:
+        return None
+    u = keyed_uniform_np(seed, epoch, steps, width)
+    return np.where(u >= rate, 1.0 / (1.0 - rate), 0.0)
+
+
+def example_gradients(tokens: np.ndarray, lengths: np.ndarray, labels: np.ndarray, w: Weights,
+                      profile: str = "truncated", keep: np.ndarray | None = None,
+                      truncate: int = 15, clip: float = 1.0, loss_guard: float = 1e6) -> dict:
+    """Clipped per-example gradients of a batch, summed over used examples.
+
+    ``truncated``: head gradients and the gradient passed back are clamped
+    elementwise to +-clip; backpropagation runs over the last
+    ``min(truncate, seq_len)`` steps (the cell clamp's derivative ignored);
+    the recurrent gradients are divided by that count and their joint L2
+    norm capped at ``clip``.  ``full``: all steps, no division, one L2 cap
+    over every parameter, with the gate bias counted twice (it stands for two
+    biases) and its step doubled.  Examples whose loss is not a number or
+    exceeds ``loss_guard`` contribute nothing.
+
+    Returns the summed gradients (``W``, ``b``, ``Wy``, ``by``) and, in input
+    order, ``loss``, ``prediction``, ``used`` and ``max_hidden``.
+    """
+    truncated = profile == "truncated"
+    B, H = len(labels), w.H
+    V = VOCAB
+    order = np.argsort(-lengths, kind="stable")
+    tok_in, L, y = tokens[order], lengths[order], labels[order]
+    kp = keep[order] if keep is not None else None
+    h, hist, _ = run_forward(tok_in, L, w, keep=True)
+    hd = h * kp if kp is not None else h
+    logits = head_logits(hd, w)
+    ar = np.arange(B)
+    with np.errstate(invalid="ignore", over="ignore"):
+        loss = log_sum_exp(logits) - logits[ar, y]
+    pred = np.argmax(logits, axis=1)
+    used = ~np.isnan(loss) & (loss <= loss_guard)
+    d = softmax(logits)
+    d[ar, y] -= 1.0
+    d[~used] = 0.0
+    gWy = d[:, :, None] * hd[:, None, :]
+    gby = d.copy()
+    back = d @ w.Wy
+    if truncated:
+        np.clip(gWy, -clip, clip, out=gWy)
+        np.clip(gby, -clip, clip, out=gby)
+        np.clip(back, -clip, clip, out=back)
+    if kp is not None:
+        back = back * kp
+    if truncated:
+        np.clip(back, -clip, clip, out=back)
+    K = np.minimum(truncate, L) if truncated else L.copy()
+    gW = np.zeros((B, 4 * H, V + H))
+    gb = np.zeros((B, 4 * H))
+    dh, dc = back, np.zeros((B, H))
+    Wh = w.W[:, V:]
+    for j in range(int(K.max()) if B else 0):
+        act = j < K
+        t = np.where(act, L - 1 - j, 0)
+        a = hist["gates"][t, ar]
+        f, i, o, g = a[:, :H], a[:, H:2 * H], a[:, 2 * H:3 * H], a[:, 3 * H:]
+        c, cp, hp, tk = hist["c"][t, ar], hist["c_prev"][t, ar], hist["h_prev"][t, ar], hist["tok"][t, ar]
+        tc = np.tanh(c)
+        dct = dh * o * (1.0 - tc * tc) + dc
+        dz = np.concatenate([dct * cp * f * (1.0 - f), dct * g * i * (1.0 - i),
+                             dh * tc * o * (1.0 - o), dct * i * (1.0 - g * g)], axis=1)
+        dz[~act] = 0.0
+        gb += dz
+        gW[:, :, V:] += dz[:, :, None] * hp[:, None, :]
+        gW[ar, :, tk] += dz * (tk > 0)[:, None]
+        dh = dz @ Wh
+        dc = dct * f
+        dc[~act] = 0.0
+    if truncated:
+        gW /= K[:, None, None]
+        gb /= K[:, None]
+        norm = np.sqrt((gW ** 2).sum(axis=(1, 2)) + (gb ** 2).sum(axis=1))
+    else:
+        norm = np.sqrt((gW ** 2).sum(axis=(1, 2)) + 2.0 * (gb ** 2).sum(axis=1)
+                       + (gWy ** 2).sum(axis=(1, 2)) + (gby ** 2).sum(axis=1))
+    scale = np.where(norm > clip, clip / np.where(norm > 0, norm, 1.0), 1.0) * used
+    gW *= scale[:, None, None]
+    gb *= scale[:, None]
+    if not truncated:
+        gWy *= scale[:, None, None]
+        gby *= scale[:, None]
+        gb *= 2.0
+    unsort = np.empty_like(order)
+    unsort[order] = ar
+    return {
+        "W": gW.sum(axis=0), "b": gb.sum(axis=0), "Wy": gWy.sum(axis=0), "by": gby.sum(axis=0),
+        "loss": loss[unsort], "prediction": pred[unsort], "used": used[unsort],
+        "max_hidden": np.abs(h).max(axis=1)[unsort],
+    }
