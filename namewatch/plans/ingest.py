@@ -7,7 +7,22 @@ from pyspark.sql import functions as F
 
 from namewatch.operators import prepare
 from namewatch.operators.model_table import check_models
-from namewatch.plans.common import LABELED_PREFIXES, name_lines, out_path
+from namewatch.plans.common import (
+    CLASS_LIST_SQL,
+    LABELED_FILES_SQL,
+    LABELED_PREFIXES,
+    name_lines,
+    out_path,
+    sql_clean,
+    sql_label_id,
+    sql_seq_len,
+    sql_strict_rows,
+    sql_strip_cr,
+    sql_tokens,
+    sql_training_rows,
+    sql_trim,
+    sql_validated,
+)
 from namewatch.sources import (
     parse_labeled_lenient,
     parse_labeled_strict,
@@ -115,3 +130,113 @@ def written_rows_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_model_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness check of every stored model."""
     return check_models(read_table(spark, data_dir, "model_weights"))
+
+
+# Reference queries (DuckDB SQL over the tables as views) stating what each
+# job above returns.
+
+READ_LABELED_STRICT_SQL = sql_strict_rows(LABELED_FILES_SQL)
+
+READ_LABELED_LENIENT_SQL = f"""
+SELECT file_name, line_no, domain, label, {sql_label_id('label')} AS label_id
+FROM (SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+             split_part(t, ',', 1) AS domain, lower({sql_trim("split_part(t, ',', 2)")}) AS label
+      FROM (SELECT file_name, line_no, {sql_strip_cr('line')} AS t FROM name_lines WHERE {LABELED_FILES_SQL})
+      WHERE length(t) - length(replace(t, ',', '')) = 1)
+WHERE list_contains({CLASS_LIST_SQL}, label)"""
+
+READ_SCORE_NAMES_SQL = f"""
+WITH named AS (
+  SELECT file_name, CAST(line_no AS INTEGER) AS line_no, split_part({sql_strip_cr('line')}, ',', 1) AS domain
+  FROM name_lines WHERE starts_with(file_name, 'score/')),
+kept AS (SELECT * FROM named WHERE domain <> ''),
+firsts AS (SELECT file_name, min(line_no) AS first_line FROM kept GROUP BY file_name)
+SELECT k.file_name, k.line_no, k.domain
+FROM kept k JOIN firsts f ON k.file_name = f.file_name
+WHERE NOT (k.line_no = f.first_line AND k.domain IN ('domain', 'Domain', 'query'))"""
+
+VALIDATE_LABELED_ROWS_SQL = sql_validated(LABELED_FILES_SQL)
+
+ENCODE_LABELS_SQL = f"SELECT name_id, label, {sql_label_id('label')} AS label_id FROM labeled_names"
+
+DATASET_PROFILE_SQL = f"""
+WITH v AS ({sql_validated("starts_with(file_name, 'train/')")}),
+classes AS (SELECT unnest({CLASS_LIST_SQL}) AS label, CAST(unnest(range(5)) AS INTEGER) AS label_id),
+reasons AS (SELECT unnest(['empty', 'unknown_label']) AS reason)
+SELECT 'accepted' AS metric, CAST(NULL AS VARCHAR) AS label,
+       (SELECT count(*) FROM v WHERE reject_reason IS NULL) AS n
+UNION ALL
+SELECT 'class', c.label, (SELECT count(*) FROM v WHERE reject_reason IS NULL AND v.label_id = c.label_id)
+FROM classes c
+UNION ALL
+SELECT 'rejected', r.reason, (SELECT count(*) FROM v WHERE v.reject_reason = r.reason) FROM reasons r"""
+
+PREPARE_TRAINING_SET_SQL = sql_training_rows()
+
+FIRST_EXAMPLES_PER_CLASS_SQL = f"""
+SELECT label_id, CAST(rank AS INTEGER) AS rank, file_name, line_no, clean, tokens, seq_len
+FROM (SELECT *, row_number() OVER (PARTITION BY label_id ORDER BY file_name, line_no) AS rank
+      FROM ({sql_training_rows()}))
+WHERE rank <= 3"""
+
+CLEAN_DOMAINS_SQL = f"SELECT query_id, qname, {sql_clean('qname')} AS clean FROM dns_queries"
+
+ENCODE_DOMAINS_SQL = f"""
+SELECT name_id, clean, {sql_tokens('clean')} AS tokens, {sql_seq_len('clean')} AS seq_len
+FROM (SELECT name_id, {sql_clean('domain')} AS clean FROM labeled_names)"""
+
+ONE_HOT_SEQUENCES_SQL = f"""
+SELECT name_id, CAST(pos AS INTEGER) AS pos, CAST(tokens[pos + 1] AS INTEGER) AS token,
+       list_transform(range(40), lambda k: CASE WHEN k = tokens[pos + 1] AND k > 0 THEN 1.0::DOUBLE
+                                                ELSE 0.0::DOUBLE END) AS vector
+FROM (SELECT name_id, tokens, unnest(range(seq_len)) AS pos FROM ({ENCODE_DOMAINS_SQL}))"""
+
+WRITE_LABELED_CSV_SQL = """
+SELECT domain, label FROM labeled_names
+WHERE domain IS NOT NULL AND label IS NOT NULL
+  AND NOT regexp_matches(domain, '[,\r\n]') AND NOT regexp_matches(label, '[,\r\n]')"""
+
+LOAD_MODEL_CHECKED_SQL = """
+WITH d AS (
+  SELECT model_id,
+         min(value) FILTER (WHERE row = 0) AS lo0, max(value) FILTER (WHERE row = 0) AS hi0,
+         min(value) FILTER (WHERE row = 1) AS lo1, max(value) FILTER (WHERE row = 1) AS hi1,
+         min(value) FILTER (WHERE row = 2) AS lo2, max(value) FILTER (WHERE row = 2) AS hi2
+  FROM model_weights WHERE tensor = 'dims' GROUP BY model_id),
+dims AS (
+  SELECT model_id, CASE WHEN lo0 = floor(lo0) THEN CAST(lo0 AS INTEGER) END AS hidden_size,
+         coalesce(lo0 = hi0 AND lo1 = hi1 AND lo2 = hi2 AND lo0 >= 1 AND lo0 = floor(lo0)
+                  AND lo1 = lo0 + 40 AND lo2 = 5, false) AS dims_ok
+  FROM d),
+cells AS (
+  SELECT model_id, tensor, row, col, count(*) AS copies,
+         max(CASE WHEN isnan(value) OR isinf(value) THEN 1 ELSE 0 END) AS bad
+  FROM model_weights WHERE tensor <> 'dims' GROUP BY ALL),
+shaped AS (
+  SELECT c.*, dm.hidden_size AS h,
+         CASE WHEN tensor IN ('w_forget', 'w_input', 'w_output', 'w_candidate',
+                              'b_forget', 'b_input', 'b_output', 'b_candidate') THEN dm.hidden_size
+              WHEN tensor IN ('w_head', 'b_head') THEN 5 END AS nrows,
+         CASE WHEN tensor IN ('w_forget', 'w_input', 'w_output', 'w_candidate') THEN dm.hidden_size + 40
+              WHEN tensor IN ('b_forget', 'b_input', 'b_output', 'b_candidate', 'b_head') THEN 1
+              WHEN tensor = 'w_head' THEN dm.hidden_size END AS ncols
+  FROM cells c LEFT JOIN dims dm USING (model_id)),
+per_model AS (
+  SELECT model_id, sum(copies) AS n_values,
+         count(*) FILTER (WHERE nrows IS NOT NULL AND row >= 0 AND row < nrows AND col >= 0 AND col < ncols) AS n_in,
+         count(*) FILTER (WHERE NOT coalesce(nrows IS NOT NULL AND row >= 0 AND row < nrows
+                                              AND col >= 0 AND col < ncols, false)) AS n_out,
+         max(copies) AS max_copies, max(bad) AS bad
+  FROM shaped GROUP BY model_id),
+models AS (SELECT DISTINCT model_id FROM model_weights)
+SELECT m.model_id, dm.hidden_size, CAST(coalesce(p.n_values, 0) AS BIGINT) AS n_values,
+       reason IS NULL AS valid, reason
+FROM (SELECT m.model_id,
+             CASE WHEN NOT coalesce(dm.dims_ok, false) THEN 'dims'
+                  WHEN coalesce(p.n_in, 0) <> 4 * dm.hidden_size * (dm.hidden_size + 40) + 4 * dm.hidden_size
+                                              + 5 * dm.hidden_size + 5
+                       OR coalesce(p.n_out, 0) > 0 THEN 'missing'
+                  WHEN p.max_copies > 1 THEN 'duplicate'
+                  WHEN p.bad = 1 THEN 'non_finite' END AS reason
+      FROM models m LEFT JOIN dims dm USING (model_id) LEFT JOIN per_model p USING (model_id)) m
+LEFT JOIN dims dm USING (model_id) LEFT JOIN per_model p USING (model_id)"""
