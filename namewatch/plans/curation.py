@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from namewatch import CLASS_NAMES
 from namewatch.functions.names import clean_name, label_id
 from namewatch.operators import curation, prepare, sampling
-from namewatch.plans.common import out_path
+from namewatch.plans.common import (
+    CLASS_LIST_SQL,
+    out_path,
+    sql_clean,
+    sql_label_id,
+    sql_seq_len,
+    sql_tokens,
+    sql_training_rows,
+    sql_trim,
+)
 from namewatch.plans.ingest import training_rows
 from namewatch.sources import read_table
 
@@ -80,3 +89,67 @@ def balanced_sample(spark: SparkSession, data_dir: str, n: int | None = None, se
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverse-frequency class weights of the accepted training rows."""
     return sampling.class_weights(training_rows(spark, data_dir).select("label_id"))
+
+
+# Reference queries (DuckDB SQL over the tables as views).
+
+_NORMALISED_STORE_SQL = f"""
+SELECT * FROM (SELECT name_id, domain, source, added_at, {sql_clean('domain')} AS clean,
+                      lower({sql_trim('label')}) AS norm_label
+               FROM labeled_names WHERE domain IS NOT NULL)
+WHERE clean <> '' AND list_contains({CLASS_LIST_SQL}, norm_label)"""
+
+LABEL_CONFLICTS_SQL = f"""
+SELECT clean, count(*) AS n_rows, list_sort(list_distinct(list(norm_label))) AS labels,
+       min(added_at) AS first_added, max(added_at) AS last_added
+FROM ({_NORMALISED_STORE_SQL})
+GROUP BY clean HAVING count(DISTINCT norm_label) >= 2"""
+
+DEDUPE_LABELED_NAMES_SQL = f"""
+SELECT clean, label, name_id, domain, source, copies
+FROM (SELECT *, row_number() OVER (PARTITION BY clean, label ORDER BY added_at, name_id) AS rn,
+             count(*) OVER (PARTITION BY clean, label) AS copies
+      FROM (SELECT {sql_clean('domain')} AS clean, lower({sql_trim('label')}) AS label,
+                   name_id, domain, source, added_at
+            FROM labeled_names WHERE domain IS NOT NULL AND label IS NOT NULL)
+      WHERE clean <> '')
+WHERE rn = 1"""
+
+NAME_LENGTH_PROFILE_SQL = f"""
+SELECT label, count(*) AS n, count(*) FILTER (WHERE len = 0) AS n_empty,
+       count(*) FILTER (WHERE len > 100) AS n_truncated, CAST(min(len) AS INTEGER) AS min_len,
+       CAST(max(len) AS INTEGER) AS max_len, avg(len) AS mean_len
+FROM (SELECT label, length({sql_clean('domain')}) AS len FROM labeled_names
+      WHERE list_contains({CLASS_LIST_SQL}, label))
+GROUP BY label"""
+
+TOKEN_FREQUENCIES_SQL = f"""
+WITH encoded AS (
+  SELECT label, {sql_tokens('clean')} AS tokens, {sql_seq_len('clean')} AS seq_len
+  FROM (SELECT label, {sql_clean('domain')} AS clean FROM labeled_names
+        WHERE list_contains({CLASS_LIST_SQL}, label))),
+counted AS (
+  SELECT label, token, count(*) AS n
+  FROM (SELECT label, unnest(list_slice(tokens, 1, seq_len)) AS token FROM encoded)
+  WHERE token > 0 GROUP BY label, token)
+SELECT label, CAST(token AS INTEGER) AS token, n, n / sum(n) OVER (PARTITION BY label) AS share FROM counted"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH rows AS ({sql_training_rows()}),
+ids AS (SELECT CAST(unnest(range(5)) AS INTEGER) AS label_id),
+counts AS (SELECT label_id, count(*) AS n FROM rows GROUP BY label_id)
+SELECT i.label_id, coalesce(c.n, 0) AS n,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM rows) / (5.0 * c.n) * CASE WHEN i.label_id = 2 THEN 1.8 ELSE 1.0 END
+       END::DOUBLE AS weight
+FROM ids i LEFT JOIN counts c USING (label_id)"""
+
+MERGE_LABELED_SOURCES_SQL = f"""
+WITH rows AS (
+  SELECT clean, label_id FROM ({sql_training_rows()})
+  UNION ALL
+  SELECT clean, {sql_label_id('norm_label')} FROM ({_NORMALISED_STORE_SQL}))
+SELECT clean, count(*) AS n_rows, CAST(count(DISTINCT label_id) AS INTEGER) AS n_labels,
+       CAST(CASE WHEN count(DISTINCT label_id) = 1 THEN min(label_id) END AS INTEGER) AS label_id
+FROM rows WHERE clean <> '' GROUP BY clean"""
+

@@ -73,3 +73,18 @@ def approx_distinct_names_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return querylog.late_arrivals(_log(spark, data_dir))
+
+
+# Reference queries (DuckDB SQL over the tables as views).
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH rows AS (SELECT ts, received_at, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lag
+              FROM (SELECT DISTINCT * FROM dns_queries)),
+per_arrival AS (SELECT received_at, max(ts) AS latest FROM rows GROUP BY received_at),
+prior AS (SELECT received_at,
+                 max(latest) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_ts
+          FROM per_arrival)
+SELECT CAST(ts AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE lag > 600) AS late,
+       max(lag) AS max_lag_s, count(*) FILTER (WHERE ts < prior_ts) AS out_of_order
+FROM rows JOIN prior USING (received_at)
+GROUP BY 1"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namewatch.functions.time import utc_day
 from namewatch.operators import stores
-from namewatch.plans.common import DEFAULT_MODEL, model, out_path
+from namewatch.plans.common import CLASS_LIST_SQL, DEFAULT_MODEL, model, out_path, sql_clean, sql_trim
 from namewatch.sources import read_table
 
 
@@ -43,3 +43,19 @@ def upsert_labeled_names(spark: SparkSession, data_dir: str, out_dir: str | None
     names = read_table(spark, data_dir, "labeled_names")
     stores.merge_label_batches(spark, root, names.withColumn("_day", utc_day("added_at")), "_day")
     return stores.build_label_store(spark, root)
+
+
+# Reference query (DuckDB SQL over the tables as views): the final store.
+
+UPSERT_LABELED_NAMES_SQL = f"""
+WITH rows AS (
+  SELECT * FROM (SELECT {sql_clean('domain')} AS clean, lower({sql_trim('label')}) AS label, name_id, added_at
+                 FROM labeled_names WHERE domain IS NOT NULL)
+  WHERE clean <> '' AND list_contains({CLASS_LIST_SQL}, label)),
+latest AS (SELECT clean, label, name_id, added_at,
+                  row_number() OVER (PARTITION BY clean ORDER BY added_at DESC, name_id DESC) AS rn
+           FROM rows),
+per_name AS (SELECT clean, min(added_at) AS first_added, count(DISTINCT name_id) AS versions
+             FROM rows GROUP BY clean)
+SELECT l.clean, l.label, l.name_id, l.added_at, p.first_added, p.versions
+FROM latest l JOIN per_name p USING (clean) WHERE l.rn = 1"""

@@ -22,3 +22,40 @@ def loss_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_log.spike_epochs(training_log.epoch_metrics(_steps(spark, data_dir)))
+
+
+# Reference queries (DuckDB SQL over the tables as views).
+
+EPOCH_METRICS_SQL = """
+SELECT run_id, epoch, count(*) FILTER (WHERE used) AS used_steps,
+       coalesce(sum(loss) FILTER (WHERE used), 0.0) AS total_loss,
+       CASE WHEN count(*) FILTER (WHERE used) > 0
+            THEN sum(loss) FILTER (WHERE used) / count(*) FILTER (WHERE used) ELSE 0.0 END AS mean_loss,
+       CASE WHEN count(*) FILTER (WHERE used) > 0
+            THEN count(*) FILTER (WHERE used AND prediction = label_id) / count(*) FILTER (WHERE used)
+            ELSE 0.0 END AS train_accuracy,
+       max(max_hidden) AS max_hidden,
+       coalesce(max(max_weight) FILTER (WHERE used), 0.0) AS max_weight
+FROM (SELECT *, NOT isnan(loss) AND loss <= 1e6 AS used FROM train_steps)
+GROUP BY run_id, epoch"""
+
+LOSS_ANOMALIES_SQL = """
+SELECT run_id, epoch, step, label_id, loss, logits, kind
+FROM (SELECT *, CASE WHEN isnan(loss) OR loss > 1e6 THEN 'explosion'
+                     WHEN epoch >= 10 AND loss > 20 THEN 'spike' END AS kind
+      FROM train_steps)
+WHERE kind IS NOT NULL"""
+
+SPIKE_EPOCHS_SQL = f"""
+WITH RECURSIVE ordered AS (
+  SELECT run_id, epoch, mean_loss, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS k
+  FROM ({EPOCH_METRICS_SQL})),
+walk AS (
+  SELECT run_id, k, epoch, mean_loss, 1e9::DOUBLE AS reference, mean_loss > 1.5e9 AS spike,
+         CASE WHEN mean_loss > 1.5e9 THEN 1e9::DOUBLE ELSE mean_loss END AS next_ref
+  FROM ordered WHERE k = 1
+  UNION ALL
+  SELECT o.run_id, o.k, o.epoch, o.mean_loss, w.next_ref, o.mean_loss > 1.5 * w.next_ref,
+         CASE WHEN o.mean_loss > 1.5 * w.next_ref THEN w.next_ref ELSE o.mean_loss END
+  FROM walk w JOIN ordered o ON o.run_id = w.run_id AND o.k = w.k + 1)
+SELECT run_id, epoch, mean_loss, reference, spike FROM walk"""

@@ -50,13 +50,13 @@ def _norm(v):
     return v
 
 
-def _rows(pdf: pd.DataFrame, date_cols=()) -> Counter:
+def _rows(pdf: pd.DataFrame, date_cols=(), whole_cols=()) -> Counter:
     out = Counter()
     cols = list(pdf.columns)
     for rec in pdf.itertuples(index=False, name=None):
         row = []
         for c, v in zip(cols, rec):
-            if isinstance(v, float) and math.isnan(v) and pdf[c].dtype != np.float64:
+            if v is pd.NA or (c in whole_cols and isinstance(v, float) and math.isnan(v)):
                 v = None
             if c in date_cols and v is not None and not (isinstance(v, float) and math.isnan(v)):
                 v = pd.Timestamp(v).date()
@@ -71,7 +71,9 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, date_co
     got_pdf = spark_df.toPandas()
     want_pdf = con.sql(sql).df()
     assert list(want_pdf.columns) == list(got_pdf.columns), (list(want_pdf.columns), list(got_pdf.columns))
-    got, want = _rows(got_pdf, date_cols), _rows(want_pdf, date_cols)
+    whole = {f.name for f in spark_df.schema.fields
+             if f.dataType.typeName() in ("integer", "long", "short", "byte", "boolean")}
+    got, want = _rows(got_pdf, date_cols, whole), _rows(want_pdf, date_cols, whole)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
