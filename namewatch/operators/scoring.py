@@ -32,6 +32,23 @@ def _weights(model: RecurrentModel, cell_clip: float | None) -> kernel.Weights:
     return kernel.Weights(model.W, model.b, model.Wy, model.by, cell_clip=cell_clip)
 
 
+def spread_for_compute(df: DataFrame) -> DataFrame:
+    """Spread a small input over every core before a compute-heavy Python
+    stage.
+
+    A table of a few megabytes is one file split, so its recurrent scoring
+    would run in one task while the other cores idle.  Inputs that already
+    have at least as many partitions as the cluster has cores (any large
+    table) are left alone, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def score_udf(model: RecurrentModel, max_len: int = MAX_LEN, cell_clip: float | None = 10.0):
     """Arrow UDF: clean string -> struct(logits, probability, prediction,
     confidence_pct).  The weights travel with the function (tens of KB)."""
@@ -72,7 +89,7 @@ def embed_udf(model: RecurrentModel, max_len: int = MAX_LEN, cell_clip: float |
 def embed_domains(df: DataFrame, model: RecurrentModel, clean_col: str = "clean") -> DataFrame:
     """Add ``embedding``: the final hidden state of each clean name.  Empty
     names take one step on a zero input."""
-    return df.withColumn("embedding", embed_udf(model)(F.col(clean_col)))
+    return spread_for_compute(df).withColumn("embedding", embed_udf(model)(F.col(clean_col)))
 
 
 def head_logits_expr(model: RecurrentModel, embedding: Column) -> Column:
@@ -109,7 +126,7 @@ def classify_clean(df: DataFrame, model: RecurrentModel, clean_col: str = "clean
     to the lowest id), ``confidence_pct`` (``floor(100 p + 0.5)``) and
     ``probability``.  Empty names are not scored (NULLs) unless
     ``score_empty``, in which case they take one step on a zero input."""
-    s = df.withColumn("_score", score_udf(model)(F.col(clean_col)))
+    s = spread_for_compute(df).withColumn("_score", score_udf(model)(F.col(clean_col)))
     scored = F.lit(True) if score_empty else (F.col(clean_col) != "")
     cols = [c for c in df.columns] + [
         F.when(scored, F.col("_score.prediction")).alias("prediction"),

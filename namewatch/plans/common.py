@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.operators.model_table import RecurrentModel, load_model
-from namewatch.session import scratch_path
+from namewatch.session import scratch_path, ship_package
 from namewatch.sources import lines_under, read_table
 
 DEFAULT_MODEL = "lstm_h32_a"
@@ -19,6 +19,7 @@ def name_lines(spark: SparkSession, data_dir: str, *prefixes: str) -> DataFrame:
 
 def model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> RecurrentModel:
     """A checked stored model; invalid models are refused."""
+    ship_package(spark)
     return load_model(read_table(spark, data_dir, "model_weights"), model_id)
 
 
