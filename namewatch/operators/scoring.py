@@ -40,6 +40,11 @@ def spread_for_compute(df: DataFrame) -> DataFrame:
     would run in one task while the other cores idle.  Inputs that already
     have at least as many partitions as the cluster has cores (any large
     table) are left alone, so no shuffle is added at scale.
+
+    Use it on inputs read straight from a table (scans, filters,
+    projections): counting their partitions only plans the scan.  After a
+    shuffle, adaptive execution would have to run the shuffle to know the
+    count, and such inputs are spread over the shuffle partitions already.
     """
     if df.isStreaming:
         return df
@@ -89,7 +94,7 @@ def embed_udf(model: RecurrentModel, max_len: int = MAX_LEN, cell_clip: float |
 def embed_domains(df: DataFrame, model: RecurrentModel, clean_col: str = "clean") -> DataFrame:
     """Add ``embedding``: the final hidden state of each clean name.  Empty
     names take one step on a zero input."""
-    return spread_for_compute(df).withColumn("embedding", embed_udf(model)(F.col(clean_col)))
+    return df.withColumn("embedding", embed_udf(model)(F.col(clean_col)))
 
 
 def head_logits_expr(model: RecurrentModel, embedding: Column) -> Column:
@@ -126,7 +131,7 @@ def classify_clean(df: DataFrame, model: RecurrentModel, clean_col: str = "clean
     to the lowest id), ``confidence_pct`` (``floor(100 p + 0.5)``) and
     ``probability``.  Empty names are not scored (NULLs) unless
     ``score_empty``, in which case they take one step on a zero input."""
-    s = spread_for_compute(df).withColumn("_score", score_udf(model)(F.col(clean_col)))
+    s = df.withColumn("_score", score_udf(model)(F.col(clean_col)))
     scored = F.lit(True) if score_empty else (F.col(clean_col) != "")
     cols = [c for c in df.columns] + [
         F.when(scored, F.col("_score.prediction")).alias("prediction"),

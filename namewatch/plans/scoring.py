@@ -13,7 +13,8 @@ from namewatch.sources import parse_score_names, read_table
 
 
 def _store(spark, data_dir):
-    return read_table(spark, data_dir, "labeled_names")
+    """The labelled-name store, spread over all cores if it is small."""
+    return scoring.spread_for_compute(read_table(spark, data_dir, "labeled_names"))
 
 
 def _exactly_labeled(spark, data_dir):
