@@ -17,10 +17,14 @@ LATE_SECONDS = 600.0
 
 
 def drop_replays(log: DataFrame) -> DataFrame:
-    """Replayed deliveries repeat a whole row; keep one of each.  Replays
-    carry the same query_id, so the shuffle is keyed on it (hash
-    distributed) and the first copy per key is kept map-side."""
-    return log.dropDuplicates(["query_id"])
+    """Replayed deliveries repeat a whole row; keep one of each.
+
+    Because a replay is an exact copy, removing repeated rows over the
+    selected columns is the same as keeping one row per query_id, and it
+    plans as a hash aggregation on the row values, with copies removed
+    map-side before the shuffle (``dropDuplicates(["query_id"])`` would
+    need a sort to pick the first value of each string column)."""
+    return log.distinct()
 
 
 def classify_log(log: DataFrame, model: RecurrentModel) -> DataFrame:
