@@ -75,7 +75,10 @@ def score_udf(model: RecurrentModel, max_len: int = MAX_LEN, cell_clip: float |
                              else pa.int32()) for f in SCORE_TYPE.fields],
         )
 
-    return F.arrow_udf(score, SCORE_TYPE)
+    # Marked non-deterministic so that the optimizer never copies the model
+    # into a filter pushed below a shuffle: each name is scored once, after
+    # the operators that reduce the rows.
+    return F.arrow_udf(score, SCORE_TYPE).asNondeterministic()
 
 
 def embed_udf(model: RecurrentModel, max_len: int = MAX_LEN, cell_clip: float | None = 10.0):
@@ -88,7 +91,7 @@ def embed_udf(model: RecurrentModel, max_len: int = MAX_LEN, cell_clip: float |
         tokens, lengths = kernel.encode_strings(uniq, max_len)
         return kernel.list_array(kernel.run_forward(tokens, lengths, w)[idx])
 
-    return F.arrow_udf(embed, T.ArrayType(T.DoubleType()))
+    return F.arrow_udf(embed, T.ArrayType(T.DoubleType())).asNondeterministic()
 
 
 def embed_domains(df: DataFrame, model: RecurrentModel, clean_col: str = "clean") -> DataFrame:
