@@ -9,7 +9,7 @@ aggregation over all facts, written to ``<root>/store``.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namewatch import CLASS_NAMES
@@ -29,6 +29,16 @@ def _write_facts(rows: DataFrame, root: str, batch_id: str) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/facts/_batch={batch_id}")
 
 
+def _write_batches(rows: DataFrame, root: str) -> None:
+    """Write rows carrying a ``_batch`` column, each batch into its own
+    facts folder, replacing only the batches present (dynamic partition
+    overwrite).  The rebalance hint lets adaptive execution group each
+    batch into few files and split a batch that holds most of the rows."""
+    (rows.hint("rebalance", "_batch").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_batch").parquet(f"{root}/facts"))
+
+
 def merge_query_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of logged queries ``(query_id, ts, client_id, qname)``.
 
@@ -45,6 +55,25 @@ def merge_query_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     _write_facts(rows, root, batch_id)
 
 
+def merge_query_batches(spark: SparkSession, root: str, log: DataFrame, batch: Column) -> None:
+    """Merge many batches of logged queries in one job, the batch of a row
+    given by the ``batch`` column (for example its UTC arrival day).
+
+    The result is the same as merging the batches one by one with
+    :func:`merge_query_batch`: replays count once across the whole input
+    and against ids that batches outside this input already hold, and each
+    batch overwrites only its own facts folder."""
+    rows = log.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"),
+                      batch.cast("string").alias("_batch"))
+    rows = rows.filter(F.col("clean") != "").dropDuplicates(["query_id"])
+    prior = _facts(spark, root)
+    if prior is not None:
+        held = prior.select("query_id", F.col("_batch").alias("_held_in"))
+        rows = rows.join(held, (rows["query_id"] == held["query_id"]) & (rows["_batch"] != held["_held_in"]),
+                         "left_anti")
+    _write_batches(rows, root)
+
+
 def build_verdict_store(spark: SparkSession, root: str, model: RecurrentModel) -> DataFrame:
     """One row per clean name: verdict, first and last query time, queries
     and distinct clients.  Each distinct name is scored once, after the
@@ -69,8 +98,7 @@ def merge_label_batches(spark: SparkSession, root: str, names: DataFrame, batch_
                         "name_id", "added_at", F.col(batch_col).cast("string").alias("_batch"),
                         F.col("domain").isNotNull().alias("_has"))
     rows = rows.filter(F.col("_has") & (F.col("clean") != "") & F.col("label").isin(CLASS_NAMES)).drop("_has")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(f"{root}/facts"))
+    _write_batches(rows, root)
 
 
 def build_label_store(spark: SparkSession, root: str) -> DataFrame:

@@ -13,11 +13,6 @@ from namewatch.plans.common import CLASS_LIST_SQL, DEFAULT_MODEL, model, out_pat
 from namewatch.sources import read_table
 
 
-def _days(df: DataFrame, col: str) -> list[dt.date]:
-    """Distinct UTC days of a column: one row per day reaches the driver."""
-    return sorted(r[0] for r in df.select(utc_day(col).alias("d")).distinct().collect())
-
-
 def _day_rows(df: DataFrame, col: str, day: dt.date) -> DataFrame:
     """Rows of one UTC day, as a range on the raw column so that the
     condition is pushed into the Parquet scan."""
@@ -28,14 +23,22 @@ def _day_rows(df: DataFrame, col: str, day: dt.date) -> DataFrame:
 
 def upsert_name_verdicts(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
                          out_dir: str | None = None) -> DataFrame:
-    """Merge the log into the name-verdict store one arrival day at a time."""
+    """Merge the log into the name-verdict store, one batch per UTC day of
+    ``received_at`` (all days written by one job)."""
     root = out_path(spark, out_dir, "name_verdicts")
     log = read_table(spark, data_dir, "dns_queries").select("query_id", "ts", "received_at", "client_id", "qname")
-    for day in _days(log, "received_at"):
-        stores.merge_query_batch(spark, root, _day_rows(log, "received_at", day), day.isoformat())
+    stores.merge_query_batches(spark, root, log, utc_day("received_at"))
     return stores.build_verdict_store(spark, root, model(spark, data_dir, model_id))
 
 
+def merge_log_day(spark: SparkSession, data_dir: str, day: dt.date, out_dir: str) -> None:
+    """Merge the queries that arrived on one UTC day into an existing
+    name-verdict store, as a daily load does; the day's range is pushed
+    into the Parquet scan."""
+    log = read_table(spark, data_dir, "dns_queries").select("query_id", "ts", "received_at", "client_id", "qname")
+    stores.merge_query_batch(spark, out_dir.rstrip("/"), _day_rows(log, "received_at", day), day.isoformat())
+
+
 def upsert_labeled_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the labelled names into the current name-to-label store, one
     batch per UTC day of ``added_at`` (all days written by one job)."""

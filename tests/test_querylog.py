@@ -107,6 +107,26 @@ def test_upsert_name_verdicts(spark, mid_dir, con, tmp_path):
     assert_same_rows(again, con, sql)
 
 
+@pytest.mark.parametrize("data", ["mid_dir", "odd_dir"])
+def test_daily_merges_match_one_job(spark, data, request, tmp_path):
+    """Merging the log one arrival day at a time, replaying one day, gives
+    the store that the single all-days job writes."""
+    import datetime as dt
+
+    from namewatch.operators.stores import build_verdict_store
+    from namewatch.plans.common import model
+
+    data_dir = request.getfixturevalue(data)
+    once = stores.upsert_name_verdicts(spark, data_dir, out_dir=str(tmp_path / "once"))
+    daily = str(tmp_path / "daily")
+    days = sorted({r[0] for r in spark.read.parquet(f"{data_dir}/dns_queries.parquet")
+                   .select(F.to_date("received_at").alias("d")).distinct().collect()})
+    for day in days + days[:1]:
+        stores.merge_log_day(spark, data_dir, dt.date.fromisoformat(str(day)), daily)
+    got = build_verdict_store(spark, daily, model(spark, data_dir))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
+
+
 def test_approx_top_threat_names(spark, mid_dir, con):
     truth = con.sql("SELECT clean, count(*) AS n FROM classified WHERE prediction BETWEEN 1 AND 4 "
                     "GROUP BY clean").df()
