@@ -131,19 +131,28 @@ def late_arrivals(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     largest lag, and out-of-order rows (event time earlier than the latest
     event time among rows received strictly earlier).
 
-    The running maximum is computed without a global sort: rows are cut
-    into arrival-time buckets; within a bucket a range window gives the
-    maximum over strictly earlier arrivals, and a small per-bucket table
-    (one row per bucket) supplies the maximum of all earlier buckets."""
+    The running maximum is computed without a global sort, as a prefix
+    maximum in three levels: within an arrival-time bucket a range window
+    gives the maximum over strictly earlier arrivals; within an arrival day
+    a window over the day's buckets (at most 86,400 one-second buckets)
+    gives the maximum of earlier buckets; and a window over one row per
+    arrival day gives the maximum of earlier days.  No window holds more
+    than a day of buckets or a bucket of rows in one task."""
     rows = log.dropDuplicates().select(
         "ts", "received_at",
         F.unix_micros("received_at").alias("r_us"),
         ((F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6).alias("lag"))
     bucket_us = bucket_seconds * 1_000_000
     rows = rows.withColumn("bucket", F.floor(F.col("r_us") / F.lit(bucket_us)))
-    per_bucket = rows.groupBy("bucket").agg(F.max("ts").alias("bucket_max"))
-    before = per_bucket.select(
-        "bucket", F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_max"))
+    per_bucket = rows.groupBy("bucket").agg(F.max("ts").alias("bucket_max")).withColumn(
+        "r_day", F.floor(F.col("bucket") * F.lit(bucket_us) / F.lit(86_400_000_000)))
+    per_day = per_bucket.groupBy("r_day").agg(F.max("bucket_max").alias("day_max"))
+    earlier_days = per_day.select(
+        "r_day", F.max("day_max").over(Window.orderBy("r_day").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("days_max"))
+    in_day = Window.partitionBy("r_day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.withColumn("day_prior", F.max("bucket_max").over(in_day)).join(earlier_days, "r_day", "left")
+    before = before.select("bucket", F.greatest("day_prior", "days_max").alias("prior_max"))
     within = Window.partitionBy("bucket").orderBy("r_us").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("earlier_max", F.max("ts").over(within)).join(before, "bucket", "left")
     ref = F.greatest(F.col("earlier_max"), F.col("prior_max"))
