@@ -125,6 +125,32 @@ def prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAU
     return per_class.unionByName(extra).select("class_name", F.col("n").cast("bigint"))
 
 
+def file_prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """The summary of :func:`prediction_summary` for each score file: per
+    file, names per class (zeros included), then 'total' scored and
+    'skipped' as empty, seven rows per file, to see which delivered list
+    carries which threat mix.
+
+    Counts are one aggregation keyed by (file, class), combined map-side;
+    the file x class grid is built from the distinct files and the
+    five-row class table, so no step holds a whole file."""
+    scored = classify_name_file(spark, data_dir, model_id)
+    counts = scored.groupBy("file_name", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    info = F.broadcast(read_table(spark, data_dir, "class_info").select(
+        F.col("label_id").alias("prediction"), "class_name"))  # five rows
+    files = counts.select("file_name").distinct()
+    grid = files.crossJoin(info)  # distinct files x five classes
+    per_class = grid.join(counts, ["file_name", "prediction"], "left").select(
+        "file_name", "class_name", F.coalesce("n", F.lit(0)).alias("n"))
+    totals = counts.groupBy("file_name").agg(
+        F.coalesce(F.sum(F.when(F.col("prediction").isNotNull(), F.col("n"))), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(F.col("prediction").isNull(), F.col("n"))), F.lit(0)).alias("skipped"))
+    extra = totals.select("file_name", F.inline(F.array(
+        F.struct(F.lit("total").alias("class_name"), F.col("total").alias("n")),
+        F.struct(F.lit("skipped").alias("class_name"), F.col("skipped").alias("n")))))
+    return per_class.unionByName(extra).select("file_name", "class_name", F.col("n").cast("bigint"))
+
+
 def classify_one_name(spark: SparkSession, data_dir: str, name: str = "Login-Paypa1.example.com.",
                       model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Verdict and all five class scores of one name (always one row)."""

@@ -125,3 +125,24 @@ def test_model_round_trip(spark, small_dir, stored, tmp_path):
     back = read_model(spark, str(tmp_path / "m"), "copy")
     for a, b in ((stored.W, back.W), (stored.b, back.b), (stored.Wy, back.Wy), (stored.by, back.by)):
         assert np.array_equal(a, b)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_file_prediction_summary(spark, data, request):
+    """Per-file summaries count the per-name verdicts of each file, seven
+    rows per file, and add up over files to the run's summary."""
+    data_dir = request.getfixturevalue(data)
+    rows = scoring.classify_name_file(spark, data_dir).toPandas()
+    classes = [r["class_name"] for r in read_table(spark, data_dir, "class_info").collect()]
+    expected = {}
+    for f, part in rows.groupby("file_name"):
+        for c in classes:
+            expected[(f, c)] = int((part["class_name"] == c).sum())
+        expected[(f, "total")] = int(part["prediction"].notna().sum())
+        expected[(f, "skipped")] = int(part["prediction"].isna().sum())
+    got = {(r["file_name"], r["class_name"]): r["n"]
+           for r in scoring.file_prediction_summary(spark, data_dir).collect()}
+    assert got == expected
+    overall = {r["class_name"]: r["n"] for r in scoring.prediction_summary(spark, data_dir).collect()}
+    for name, n in overall.items():
+        assert sum(v for (_, c), v in got.items() if c == name) == n
