@@ -98,3 +98,22 @@ def test_training_learns_with_a_larger_step(spark, small_dir, tmp_path):
     _, hist = training.fit_on_files(spark, small_dir, cfg, str(tmp_path / "fast"))
     losses = [r["mean_loss"] for r in hist.orderBy("epoch").collect()]
     assert losses[-1] < losses[0]
+
+
+def test_train_round_matches_sequential_sgd(spark):
+    """One shard is per-example SGD in step order; with several shards every
+    step is used once.  Names are made up for the test, including an empty
+    one and one longer than the 100-token limit."""
+    cfg = train_ops.TrainConfig(profile="truncated", hidden=8, shards=1)
+    names = ["abc.example", "", "x" * 130 + ".net", "q1-w2_e3.org", "paypa1-login.com", "a.b.c.d.e"]
+    rows = [(i, names[i % len(names)], i % 5) for i in range(40)]
+    draws = spark.createDataFrame(rows, "step BIGINT, clean STRING, label_id INT")
+    start = train_ops.init_model(cfg)
+    got, st = train_ops.train_round(draws, start, cfg, 0.01, 0, shards=1)
+    want, ws = train_ops.sgd_pass(start, [r[1] for r in rows], np.array([r[2] for r in rows]),
+                                  np.array([r[0] for r in rows]), cfg, 0.01, 0)
+    assert np.allclose(got.flat(), want.flat(), rtol=0, atol=1e-12)
+    assert st["used"] == ws["used"] and st["correct"] == ws["correct"]
+    assert abs(st["loss_sum"] - ws["loss_sum"]) < 1e-9
+    _, st3 = train_ops.train_round(draws, start, cfg, 0.01, 0, shards=3)
+    assert st3["used"] == ws["used"] == len(rows)
