@@ -15,8 +15,18 @@ def _log(spark, data_dir):
     return read_table(spark, data_dir, "dns_queries")
 
 
-def classified_log(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """The replay-free log with clean names and verdicts (not written)."""
+CLASSIFIED_COLUMNS = ("query_id", "ts", "client_id", "clean", "prediction", "confidence_pct")
+
+
+def classified_log(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
+                   scored_dir: str | None = None) -> DataFrame:
+    """The replay-free log with clean names and verdicts.
+
+    With ``scored_dir``, the log written by :func:`classify_query_log` is
+    read instead of scoring the log again, so a batch of reports scores
+    every query once; its ``day`` partitions let day filters skip files."""
+    if scored_dir:
+        return spark.read.parquet(scored_dir).select(*CLASSIFIED_COLUMNS)
     return querylog.classify_log(_log(spark, data_dir), model(spark, data_dir, model_id))
 
 
@@ -27,7 +37,7 @@ def classify_query_log(spark: SparkSession, data_dir: str, model_id: str = DEFAU
     base = out_path(spark, out_dir, "scored_log")
     scored = classified_log(spark, data_dir, model_id).withColumn("day", utc_day("ts"))
     scored.write.mode("overwrite").partitionBy("day").parquet(base)
-    return spark.read.parquet(base).select("query_id", "ts", "client_id", "clean", "prediction", "confidence_pct")
+    return spark.read.parquet(base).select(*CLASSIFIED_COLUMNS)
 
 
 def describe_predictions(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -41,30 +51,36 @@ def describe_predictions(spark: SparkSession, data_dir: str, model_id: str = DEF
     return scored.join(info, "prediction", "left").select("query_id", "prediction", "class_name", "description")
 
 
-def threat_counts_by_day(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    return querylog.threat_counts_by_day(classified_log(spark, data_dir, model_id),
+def threat_counts_by_day(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
+                         scored_dir: str | None = None) -> DataFrame:
+    return querylog.threat_counts_by_day(classified_log(spark, data_dir, model_id, scored_dir),
                                          read_table(spark, data_dir, "class_info"))
 
 
-def client_threat_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    return querylog.client_threat_summary(classified_log(spark, data_dir, model_id))
+def client_threat_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
+                          scored_dir: str | None = None) -> DataFrame:
+    return querylog.client_threat_summary(classified_log(spark, data_dir, model_id, scored_dir))
 
 
-def top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 20) -> DataFrame:
-    return querylog.top_threat_names(classified_log(spark, data_dir, model_id), k)
+def top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 20,
+                     scored_dir: str | None = None) -> DataFrame:
+    return querylog.top_threat_names(classified_log(spark, data_dir, model_id, scored_dir), k)
 
 
-def threat_first_seen(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    return querylog.threat_name_stats(classified_log(spark, data_dir, model_id)).select(
+def threat_first_seen(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
+                      scored_dir: str | None = None) -> DataFrame:
+    return querylog.threat_name_stats(classified_log(spark, data_dir, model_id, scored_dir)).select(
         "clean", "prediction", "first_ts", "last_ts", "n", "clients", "first_client")
 
 
-def approx_top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 50) -> DataFrame:
-    return querylog.heavy_threat_names(classified_log(spark, data_dir, model_id), k)
+def approx_top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 50,
+                            scored_dir: str | None = None) -> DataFrame:
+    return querylog.heavy_threat_names(classified_log(spark, data_dir, model_id, scored_dir), k)
 
 
-def approx_name_length_quantiles(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    return querylog.length_quantiles(classified_log(spark, data_dir, model_id))
+def approx_name_length_quantiles(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
+                                 scored_dir: str | None = None) -> DataFrame:
+    return querylog.length_quantiles(classified_log(spark, data_dir, model_id, scored_dir))
 
 
 def approx_distinct_names_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,20 @@ def test_describe_predictions_one_row_per_query(spark, mid_dir):
     raw = spark.read.parquet(f"{mid_dir}/dns_queries.parquet")
     assert out.count() == raw.count()
     assert out.filter(F.col("prediction").isNull() != F.col("class_name").isNull()).count() == 0
+
+
+def test_reports_from_written_log(spark, odd_dir, tmp_path):
+    """Reports read from the written scored log equal reports that score
+    the log themselves (quantile estimates depend on input order, so only
+    their exact counts are compared here)."""
+    scored_dir = str(tmp_path / "scored")
+    querylog.classify_query_log(spark, odd_dir, out_dir=scored_dir).count()
+    for job in (querylog.threat_counts_by_day, querylog.client_threat_summary, querylog.top_threat_names,
+                querylog.threat_first_seen, querylog.approx_top_threat_names):
+        direct = sorted(map(tuple, job(spark, odd_dir).collect()), key=repr)
+        stored = sorted(map(tuple, job(spark, odd_dir, scored_dir=scored_dir).collect()), key=repr)
+        assert stored == direct, job.__name__
+    q = querylog.approx_name_length_quantiles
+    direct = sorted(tuple(r) for r in q(spark, odd_dir).select("prediction", "n").collect())
+    stored = sorted(tuple(r) for r in q(spark, odd_dir, scored_dir=scored_dir).select("prediction", "n").collect())
+    assert stored == direct
