@@ -39,20 +39,24 @@ def _write_batches(rows: DataFrame, root: str) -> None:
      .partitionBy("_batch").parquet(f"{root}/facts"))
 
 
+def _name_client_facts(rows: DataFrame, *batch: str) -> DataFrame:
+    """Per (batch, clean name, client): first and last query time and
+    queries.  Combined map-side, so a hot name or client is reduced before
+    the shuffle, and a day of queries becomes one row per name and client."""
+    return rows.groupBy(*batch, "clean", "client_id").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+
+
 def merge_query_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of logged queries ``(query_id, ts, client_id, qname)``.
 
-    Empty clean names are skipped.  Replays count once: within the batch by
-    ``query_id``, and across batches by an anti-join against the ids other
-    batches already hold (a query's copies are identical, so which batch
-    keeps it does not change the store)."""
+    Empty clean names are skipped.  A replay is an exact copy of its query,
+    arrival time included, so it arrives in the same batch and is removed
+    there by ``query_id``; no batch needs the ids of the others.  The batch
+    is kept as (clean, client) facts in its own folder."""
     rows = batch.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"))
     rows = rows.filter(F.col("clean") != "").dropDuplicates(["query_id"])
-    prior = _facts(spark, root)
-    if prior is not None:
-        others = prior.filter(F.col("_batch") != batch_id).select("query_id")
-        rows = rows.join(others, "query_id", "left_anti")
-    _write_facts(rows, root, batch_id)
+    _write_facts(_name_client_facts(rows), root, batch_id)
 
 
 def merge_query_batches(spark: SparkSession, root: str, log: DataFrame, batch: Column) -> None:
@@ -60,28 +64,22 @@ def merge_query_batches(spark: SparkSession, root: str, log: DataFrame, batch: C
     given by the ``batch`` column (for example its UTC arrival day).
 
     The result is the same as merging the batches one by one with
-    :func:`merge_query_batch`: replays count once across the whole input
-    and against ids that batches outside this input already hold, and each
-    batch overwrites only its own facts folder."""
+    :func:`merge_query_batch`, and each batch overwrites only its own facts
+    folder."""
     rows = log.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"),
                       batch.cast("string").alias("_batch"))
     rows = rows.filter(F.col("clean") != "").dropDuplicates(["query_id"])
-    prior = _facts(spark, root)
-    if prior is not None:
-        held = prior.select("query_id", F.col("_batch").alias("_held_in"))
-        rows = rows.join(held, (rows["query_id"] == held["query_id"]) & (rows["_batch"] != held["_held_in"]),
-                         "left_anti")
-    _write_batches(rows, root)
+    _write_batches(_name_client_facts(rows, "_batch"), root)
 
 
 def build_verdict_store(spark: SparkSession, root: str, model: RecurrentModel) -> DataFrame:
     """One row per clean name: verdict, first and last query time, queries
-    and distinct clients.  Each distinct name is scored once, after the
-    aggregation."""
+    and distinct clients, aggregated over the (clean, client) facts of all
+    batches.  Each distinct name is scored once, after the aggregation."""
     facts = _facts(spark, root)
     per_name = facts.groupBy("clean").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n"), F.count_distinct("client_id").alias("clients"))
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("n").cast("bigint").alias("n"), F.count_distinct("client_id").alias("clients"))
     store = classify_clean(per_name, model, "clean").select(
         "clean", "prediction", "first_ts", "last_ts", "n", "clients")
     store.write.mode("overwrite").parquet(f"{root}/store")
