@@ -47,6 +47,14 @@ def encode_strings(arr: pa.Array, max_len: int = MAX_LEN) -> tuple[np.ndarray, n
     return tokens, last.astype(np.int32)
 
 
+def clamp(x: np.ndarray, limit: float) -> np.ndarray:
+    """Clamp ``x`` to ``[-limit, limit]`` in place (NaN stays NaN); cheaper
+    than ``np.clip`` on the small arrays of one recurrence step."""
+    np.minimum(x, limit, out=x)
+    np.maximum(x, -limit, out=x)
+    return x
+
+
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-z))
 
@@ -93,14 +101,14 @@ def run_forward(tokens: np.ndarray, lengths: np.ndarray, w: Weights, keep: bool
     for t in range(steps):
         n = int(active[t])
         z = w.Wx[tok[:n, t]] + h[:n] @ w.WhT + w.b
-        np.clip(z, -20.0, 20.0, out=z)
+        clamp(z, 20.0)
         a = np.empty_like(z)
         a[:, : 3 * H] = sigmoid(z[:, : 3 * H])
         a[:, 3 * H:] = np.tanh(z[:, 3 * H:])
         f, i, o, g = a[:, :H], a[:, H:2 * H], a[:, 2 * H:3 * H], a[:, 3 * H:]
         c_new = f * c[:n] + i * g
         if w.cell_clip is not None:
-            np.clip(c_new, -w.cell_clip, w.cell_clip, out=c_new)
+            clamp(c_new, w.cell_clip)
         if keep:
             hist["gates"][t, :n] = a
             hist["c_prev"][t, :n] = c[:n]
@@ -220,35 +228,45 @@ def example_gradients(tokens: np.ndarray, lengths: np.ndarray, labels: np.ndarra
     gby = d.copy()
     back = d @ w.Wy
     if truncated:
-        np.clip(gWy, -clip, clip, out=gWy)
-        np.clip(gby, -clip, clip, out=gby)
-        np.clip(back, -clip, clip, out=back)
+        clamp(gWy, clip)
+        clamp(gby, clip)
+        clamp(back, clip)
     if kp is not None:
         back = back * kp
     if truncated:
-        np.clip(back, -clip, clip, out=back)
+        clamp(back, clip)
     K = np.minimum(truncate, L) if truncated else L.copy()
-    gW = np.zeros((B, 4 * H, V + H))
-    gb = np.zeros((B, 4 * H))
+    steps = int(K.max()) if B else 0
+    # per-step gate gradients, previous hidden states and input tokens; the
+    # weight gradients are formed from them in one pass after the loop
+    dzs = np.zeros((steps, B, 4 * H))
+    hps = np.zeros((steps, B, H))
+    tks = np.zeros((steps, B), dtype=np.int64)
     dh, dc = back, np.zeros((B, H))
     Wh = w.W[:, V:]
-    for j in range(int(K.max()) if B else 0):
+    for j in range(steps):
         act = j < K
         t = np.where(act, L - 1 - j, 0)
         a = hist["gates"][t, ar]
         f, i, o, g = a[:, :H], a[:, H:2 * H], a[:, 2 * H:3 * H], a[:, 3 * H:]
-        c, cp, hp, tk = hist["c"][t, ar], hist["c_prev"][t, ar], hist["h_prev"][t, ar], hist["tok"][t, ar]
+        c, cp = hist["c"][t, ar], hist["c_prev"][t, ar]
+        hps[j], tks[j] = hist["h_prev"][t, ar], hist["tok"][t, ar]
         tc = np.tanh(c)
         dct = dh * o * (1.0 - tc * tc) + dc
-        dz = np.concatenate([dct * cp * f * (1.0 - f), dct * g * i * (1.0 - i),
-                             dh * tc * o * (1.0 - o), dct * i * (1.0 - g * g)], axis=1)
+        dz = dzs[j]
+        dz[:, :H] = dct * cp * f * (1.0 - f)
+        dz[:, H:2 * H] = dct * g * i * (1.0 - i)
+        dz[:, 2 * H:3 * H] = dh * tc * o * (1.0 - o)
+        dz[:, 3 * H:] = dct * i * (1.0 - g * g)
         dz[~act] = 0.0
-        gb += dz
-        gW[:, :, V:] += dz[:, :, None] * hp[:, None, :]
-        gW[ar, :, tk] += dz * (tk > 0)[:, None]
         dh = dz @ Wh
         dc = dct * f
         dc[~act] = 0.0
+    gb = dzs.sum(axis=0)
+    gW = np.empty((B, 4 * H, V + H))
+    gW[:, :, V:] = np.einsum("kbi,kbj->bij", dzs, hps)
+    one_hot = ((tks[:, :, None] == np.arange(V)) & (tks > 0)[:, :, None]).astype(np.float64)
+    gW[:, :, :V] = np.einsum("kbi,kbv->biv", dzs, one_hot)
     if truncated:
         gW /= K[:, None, None]
         gb /= K[:, None]
