@@ -3,6 +3,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -95,17 +99,56 @@ def top_threat_names(classified: DataFrame, k: int = 20) -> DataFrame:
         "prediction", F.col("rank").cast("int"), "clean", "n", "clients")
 
 
+def frequent_items(rows: DataFrame, col: str, max_error: float) -> DataFrame:
+    """Mergeable frequent-item (Misra-Gries) summaries of a string column.
+
+    Each partition counts its values and keeps at most ``m = ceil(1 /
+    max_error)`` of them, each lowered by the (m+1)-th largest count; the
+    summaries are added by value.  Returns ``(item, n)``: for every value,
+    ``true - max_error * N <= n <= true`` (values missing from the result
+    have ``true <= max_error * N``), plus one row with a NULL item holding N,
+    the number of non-NULL values.  The shuffle carries at most ``m + 1``
+    rows per partition, however many distinct values there are."""
+    counters = math.ceil(1.0 / max_error)
+
+    def summarise(batches):
+        counts = None
+        for pdf in batches:
+            vc = pdf["item"].dropna().value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None:
+            return
+        total = int(counts.sum())
+        if len(counts) > counters:
+            top = counts.nlargest(counters + 1)
+            counts = top.iloc[:counters] - top.iloc[-1]
+            counts = counts[counts > 0]
+        yield pd.DataFrame({"item": pd.array(list(counts.index) + [None], dtype="object"),
+                            "n": np.append(counts.to_numpy(np.int64), total)})
+
+    summaries = rows.select(F.col(col).alias("item")).mapInPandas(summarise, "item STRING, n BIGINT")
+    return summaries.groupBy("item").agg(F.sum("n").alias("n"))
+
+
 def heavy_threat_names(classified: DataFrame, k: int = 50, floor_share: float = 0.005) -> DataFrame:
-    """Most-queried threat-class names.  Counts are exact (partial
-    aggregation makes them as cheap as a sketch here); only names holding at
-    least ``floor_share`` of the threat queries are reported, up to ``k``."""
+    """Most-queried threat-class names, from frequent-item summaries with a
+    count error of at most ``floor_share`` of the threat queries.  Names
+    whose estimate reaches ``floor_share`` are reported, up to ``k``: every
+    name above twice that share is among them, none below it, and each
+    estimate is within ``floor_share`` of the true count."""
     rows = classified.filter(F.col("prediction").between(1, N_CLASSES - 1))
-    counts = rows.groupBy("clean").agg(F.count(F.lit(1)).alias("n"))
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    counts = frequent_items(rows, "clean", floor_share)
+    # Both uses of the summaries must read the same shuffle, so that the log
+    # is scored once: nothing filters on the item before the limit (such a
+    # filter would be pushed below the aggregation into one use only).  The
+    # NULL row holds the total, the largest count, so it sorts first and is
+    # dropped after the limit.
+    total = counts.agg(F.sum(F.when(F.col("item").isNull(), F.col("n"))).alias("total"))
     top = counts.crossJoin(total).filter(F.col("n") >= F.col("total") * floor_share)  # one-row total
-    top = top.orderBy(F.col("n").desc(), F.col("clean").asc()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("clean").asc())).cast("int").alias("rank"),
-                      "clean", "n")
+    top = top.orderBy(F.col("n").desc(), F.col("item").asc_nulls_first()).limit(k + 1)
+    top = top.filter(F.col("item").isNotNull()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("item").asc())).cast("int").alias("rank"),
+                      F.col("item").alias("clean"), "n")
 
 
 def length_quantiles(classified: DataFrame, accuracy: int = 10000) -> DataFrame:

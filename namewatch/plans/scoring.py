@@ -109,20 +109,33 @@ def classify_name_file(spark: SparkSession, data_dir: str, model_id: str = DEFAU
         "file_name", "line_no", "domain", "prediction", "class_name", "confidence_pct")
 
 
+def _summary_rows(counts: DataFrame, class_info: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: names per predicted class, 'total' scored and 'skipped'
+    as empty, from ``(keys..., prediction, n)`` counts.
+
+    Each count row is spread over the seven output names (the five-row class
+    table plus two, broadcast) and summed, so the counts, and the scoring
+    under them, are read once."""
+    spark = counts.sparkSession
+    names = class_info.select(F.col("label_id").cast("int").alias("_id"), "class_name").unionByName(
+        spark.createDataFrame([(-1, "total"), (-2, "skipped")], "_id INT, class_name STRING"))
+    hit = ((F.col("_id") == F.col("prediction"))
+           | ((F.col("_id") == -1) & F.col("prediction").isNotNull())
+           | ((F.col("_id") == -2) & F.col("prediction").isNull()))
+    rows = counts.crossJoin(F.broadcast(names)).select(  # seven names per count row
+        *keys, "class_name", F.when(hit, F.col("n")).otherwise(F.lit(0)).alias("n"))
+    return rows.groupBy(*keys, "class_name").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Per class (zeros included), total scored and skipped-as-empty counts
-    of a score-file run, from one aggregation."""
+    of a score-file run, seven rows, from one aggregation."""
     scored = classify_name_file(spark, data_dir, model_id)
     counts = scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
-    info = read_table(spark, data_dir, "class_info").select(F.col("label_id").alias("prediction"), "class_name")
-    per_class = info.join(counts, "prediction", "left").select("class_name", F.coalesce("n", F.lit(0)).alias("n"))
-    totals = counts.agg(
-        F.coalesce(F.sum(F.when(F.col("prediction").isNotNull(), F.col("n"))), F.lit(0)).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("prediction").isNull(), F.col("n"))), F.lit(0)).alias("skipped"))
-    extra = totals.select(F.inline(F.array(
-        F.struct(F.lit("total").alias("class_name"), F.col("total").alias("n")),
-        F.struct(F.lit("skipped").alias("class_name"), F.col("skipped").alias("n")))))
-    return per_class.unionByName(extra).select("class_name", F.col("n").cast("bigint"))
+    info = read_table(spark, data_dir, "class_info")
+    # one zero row per name keeps all seven rows when nothing was scored
+    zeros = spark.createDataFrame([(None, 0)], "prediction INT, n BIGINT")
+    return _summary_rows(counts.unionByName(zeros), info, [])
 
 
 def file_prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -131,24 +144,13 @@ def file_prediction_summary(spark: SparkSession, data_dir: str, model_id: str =
     'skipped' as empty, seven rows per file, to see which delivered list
     carries which threat mix.
 
-    Counts are one aggregation keyed by (file, class), combined map-side;
-    the file x class grid is built from the distinct files and the
-    five-row class table, so no step holds a whole file."""
+    Counts are one aggregation keyed by (file, class), combined map-side,
+    and each file's at most six count rows are spread over the seven output
+    names, so no step holds a whole file."""
     scored = classify_name_file(spark, data_dir, model_id)
     counts = scored.groupBy("file_name", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    info = F.broadcast(read_table(spark, data_dir, "class_info").select(
-        F.col("label_id").alias("prediction"), "class_name"))  # five rows
-    files = counts.select("file_name").distinct()
-    grid = files.crossJoin(info)  # distinct files x five classes
-    per_class = grid.join(counts, ["file_name", "prediction"], "left").select(
-        "file_name", "class_name", F.coalesce("n", F.lit(0)).alias("n"))
-    totals = counts.groupBy("file_name").agg(
-        F.coalesce(F.sum(F.when(F.col("prediction").isNotNull(), F.col("n"))), F.lit(0)).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("prediction").isNull(), F.col("n"))), F.lit(0)).alias("skipped"))
-    extra = totals.select("file_name", F.inline(F.array(
-        F.struct(F.lit("total").alias("class_name"), F.col("total").alias("n")),
-        F.struct(F.lit("skipped").alias("class_name"), F.col("skipped").alias("n")))))
-    return per_class.unionByName(extra).select("file_name", "class_name", F.col("n").cast("bigint"))
+    return _summary_rows(counts, read_table(spark, data_dir, "class_info"), ["file_name"]).select(
+        "file_name", "class_name", "n")
 
 
 def classify_one_name(spark: SparkSession, data_dir: str, name: str = "Login-Paypa1.example.com.",

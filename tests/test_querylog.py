@@ -182,12 +182,13 @@ def test_describe_predictions_one_row_per_query(spark, mid_dir):
 
 def test_reports_from_written_log(spark, odd_dir, tmp_path):
     """Reports read from the written scored log equal reports that score
-    the log themselves (quantile estimates depend on input order, so only
-    their exact counts are compared here)."""
+    the log themselves.  Estimates depend on how rows are partitioned, so
+    the approximate reports are checked against exact answers elsewhere and
+    only the quantile report's exact counts are compared here."""
     scored_dir = str(tmp_path / "scored")
     querylog.classify_query_log(spark, odd_dir, out_dir=scored_dir).count()
     for job in (querylog.threat_counts_by_day, querylog.client_threat_summary, querylog.top_threat_names,
-                querylog.threat_first_seen, querylog.approx_top_threat_names):
+                querylog.threat_first_seen):
         direct = sorted(map(tuple, job(spark, odd_dir).collect()), key=repr)
         stored = sorted(map(tuple, job(spark, odd_dir, scored_dir=scored_dir).collect()), key=repr)
         assert stored == direct, job.__name__
@@ -195,3 +196,33 @@ def test_reports_from_written_log(spark, odd_dir, tmp_path):
     direct = sorted(tuple(r) for r in q(spark, odd_dir).select("prediction", "n").collect())
     stored = sorted(tuple(r) for r in q(spark, odd_dir, scored_dir=scored_dir).select("prediction", "n").collect())
     assert stored == direct
+
+
+def test_frequent_items_bounds(spark):
+    """Frequent-item summaries against exact counts on made-up skewed
+    values over many partitions: one value holds a third of the rows, many
+    values are unique, and NULLs are ignored."""
+    import collections
+    import math
+
+    import numpy as np
+
+    from namewatch.operators.querylog import frequent_items
+
+    rng = np.random.default_rng(7)
+    values = (["hot.example"] * 4000 + [f"warm{i}.example" for i in rng.integers(0, 30, 3000)]
+              + [f"cold{i}.example" for i in range(5000)] + [None] * 300)
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "clean STRING").repartition(16)
+    truth = collections.Counter(v for v in values if v is not None)
+    total = sum(truth.values())
+    for max_error in (0.005, 0.02):
+        got = {r["item"]: r["n"] for r in frequent_items(df, "clean", max_error).collect()}
+        assert got.pop(None) == total
+        bound = max_error * total
+        for item, n in got.items():
+            assert truth[item] - bound <= n <= truth[item]
+        for item, n in truth.items():
+            if item not in got:
+                assert n <= bound
+        assert len(got) <= 16 * math.ceil(1 / max_error)
