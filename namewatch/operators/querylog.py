@@ -43,18 +43,22 @@ def classify_log(log: DataFrame, model: RecurrentModel) -> DataFrame:
 def threat_counts_by_day(classified: DataFrame, class_info: DataFrame) -> DataFrame:
     """Per UTC day and class name (plus 'unscored'), zeros included: queries
     and distinct clients.  Counts shuffle as (day, class) partials; the
-    distinct client count is exact and keyed on (day, class, client)."""
+    distinct client count is exact and keyed on (day, class, client).
+
+    Each day's at most six count rows are spread over the six names (the
+    five-row class table plus 'unscored', broadcast) and summed, so the log
+    is read and scored once."""
     per = classified.groupBy(utc_day("ts").alias("day"), F.col("prediction")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("client_id").alias("clients")).alias("per")
-    days = per.select("day").distinct()
-    names = class_info.select(F.col("label_id").alias("prediction"), "class_name").unionByName(
-        classified.sparkSession.createDataFrame([(None, "unscored")], "prediction INT, class_name STRING"))
-    grid = days.crossJoin(F.broadcast(names)).alias("grid")  # days x six class names
-    joined = grid.join(per, (F.col("grid.day") == F.col("per.day"))
-                       & F.col("grid.prediction").eqNullSafe(F.col("per.prediction")), "left")
-    return joined.select(F.col("grid.day").alias("day"), "class_name",
-                         F.coalesce(F.col("per.n"), F.lit(0)).cast("bigint").alias("n"),
-                         F.coalesce(F.col("per.clients"), F.lit(0)).cast("bigint").alias("clients"))
+        F.count(F.lit(1)).alias("n"), F.count_distinct("client_id").alias("clients"))
+    names = class_info.select(F.col("label_id").cast("int").alias("_id"), "class_name").unionByName(
+        classified.sparkSession.createDataFrame([(None, "unscored")], "_id INT, class_name STRING"))
+    hit = F.col("_id").eqNullSafe(F.col("prediction"))
+    rows = per.crossJoin(F.broadcast(names)).select(  # six names per count row
+        "day", "class_name",
+        F.when(hit, F.col("n")).otherwise(F.lit(0)).alias("n"),
+        F.when(hit, F.col("clients")).otherwise(F.lit(0)).alias("clients"))
+    return rows.groupBy("day", "class_name").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("clients").cast("bigint").alias("clients"))
 
 
 def client_threat_summary(classified: DataFrame) -> DataFrame:
