@@ -106,27 +106,30 @@ def top_threat_names(classified: DataFrame, k: int = 20) -> DataFrame:
 def frequent_items(rows: DataFrame, col: str, max_error: float) -> DataFrame:
     """Mergeable frequent-item (Misra-Gries) summaries of a string column.
 
-    Each partition counts its values and keeps at most ``m = ceil(1 /
-    max_error)`` of them, each lowered by the (m+1)-th largest count; the
-    summaries are added by value.  Returns ``(item, n)``: for every value,
-    ``true - max_error * N <= n <= true`` (values missing from the result
-    have ``true <= max_error * N``), plus one row with a NULL item holding N,
-    the number of non-NULL values.  The shuffle carries at most ``m + 1``
-    rows per partition, however many distinct values there are."""
+    Each partition keeps at most ``m = ceil(1 / max_error)`` counters: after
+    each Arrow batch its counts are added in, and when more than ``m``
+    values are held all are lowered by the (m+1)-th largest count and the
+    values that reach zero dropped.  The summaries are then added by value.
+    Returns ``(item, n)``: for every value, ``true - max_error * N <= n <=
+    true`` (values missing from the result have ``true <= max_error * N``),
+    plus one row with a NULL item holding N, the number of non-NULL values.
+    A task holds at most ``m`` counters and one batch, and the shuffle
+    carries at most ``m + 1`` rows per partition, however many distinct
+    values there are."""
     counters = math.ceil(1.0 / max_error)
 
     def summarise(batches):
-        counts = None
+        counts, total = None, 0
         for pdf in batches:
             vc = pdf["item"].dropna().value_counts()
+            total += int(vc.sum())
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > counters:
+                top = counts.nlargest(counters + 1)
+                counts = top.iloc[:counters] - top.iloc[-1]
+                counts = counts[counts > 0]
         if counts is None:
             return
-        total = int(counts.sum())
-        if len(counts) > counters:
-            top = counts.nlargest(counters + 1)
-            counts = top.iloc[:counters] - top.iloc[-1]
-            counts = counts[counts > 0]
         yield pd.DataFrame({"item": pd.array(list(counts.index) + [None], dtype="object"),
                             "n": np.append(counts.to_numpy(np.int64), total)})
 

@@ -216,8 +216,19 @@ def test_frequent_items_bounds(spark):
     df = spark.createDataFrame([(v,) for v in values], "clean STRING").repartition(16)
     truth = collections.Counter(v for v in values if v is not None)
     total = sum(truth.values())
-    for max_error in (0.005, 0.02):
-        got = {r["item"]: r["n"] for r in frequent_items(df, "clean", max_error).collect()}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    cases = []
+    try:
+        # small batches make each task reduce its counters many times
+        for batch_rows in ("50", before):
+            spark.conf.set(key, batch_rows)
+            for max_error in (0.005, 0.02):
+                cases.append((max_error, {r["item"]: r["n"]
+                                          for r in frequent_items(df, "clean", max_error).collect()}))
+    finally:
+        spark.conf.set(key, before)
+    for max_error, got in cases:
         assert got.pop(None) == total
         bound = max_error * total
         for item, n in got.items():
