@@ -77,12 +77,17 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 123456,
                     epoch: int = 0) -> DataFrame:
-    """One epoch's class-balanced draws from the accepted training rows."""
+    """One epoch's class-balanced draws from the accepted training rows.
+
+    The five class counts are computed once (a map-side count) and give the
+    number of draws when ``n`` is not set; the ranking reads the rows once
+    more."""
     rows = training_rows(spark, data_dir).select("file_name", "line_no", "label_id")
     ranked = sampling.rank_within_class(rows, ["file_name", "line_no"])
-    counts = sampling.class_counts(rows)
+    counts_rows = sampling.class_counts(rows).collect()  # five rows
+    counts = spark.createDataFrame([(r["label_id"], r["n"]) for r in counts_rows], "label_id INT, n BIGINT")
     if n is None:
-        n = rows.count()
+        n = sum(r["n"] for r in counts_rows)
     return sampling.balanced_sample(ranked, n, seed, epoch, counts).select("step", "file_name", "line_no", "label_id")
 
 
