@@ -7,6 +7,7 @@ from namewatch.streaming.jobs import (
     dedupe_stream,
     read_latest,
     read_query_stream,
+    snapshot_latest,
     start_append,
     start_upsert,
     threat_windows,
@@ -19,6 +20,7 @@ __all__ = [
     "dedupe_stream",
     "read_latest",
     "read_query_stream",
+    "snapshot_latest",
     "start_append",
     "start_upsert",
     "threat_windows",

@@ -111,10 +111,39 @@ def start_upsert(df: DataFrame, sink_path: str, checkpoint: str, available_now:
     return w.start()
 
 
-def read_latest(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
-    """Current value of every key in a per-batch sink: the row of its
-    newest batch.  One aggregation keyed like the stream's state."""
-    rows = spark.read.parquet(sink_path)
+def _latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row of its newest batch, keeping ``_batch``."""
     values = [c for c in rows.columns if c not in keys and c != "_batch"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v._batch").alias("_batch"))
+
+
+def _sink_rows(spark: SparkSession, sink_path: str, snapshot_path: str | None) -> DataFrame:
+    rows = spark.read.parquet(sink_path)
+    if not snapshot_path:
+        return rows
+    snap = spark.read.parquet(snapshot_path)
+    upto = snap.agg(F.max("_batch")).first()[0]  # one value: the newest batch the snapshot covers
+    if upto is not None:
+        rows = rows.filter(F.col("_batch") > F.lit(upto))  # prunes the older batch folders
+    return snap.unionByName(rows.select(*snap.columns))
+
+
+def read_latest(spark: SparkSession, sink_path: str, keys: list[str], snapshot_path: str | None = None) -> DataFrame:
+    """Current value of every key in a per-batch sink: the row of its
+    newest batch.  One aggregation keyed like the stream's state.  With a
+    ``snapshot_path`` written by :func:`snapshot_latest`, only the snapshot
+    and the batch folders after it are read."""
+    latest = _latest_rows(_sink_rows(spark, sink_path, snapshot_path), keys)
+    return latest.drop("_batch")
+
+
+def snapshot_latest(spark: SparkSession, sink_path: str, keys: list[str], snapshot_path: str,
+                    previous: str | None = None) -> DataFrame:
+    """Write every key's current value, with the batch it came from, to
+    ``snapshot_path`` (a new folder), starting from an earlier snapshot if
+    given.  A long-running stream adds a folder per micro-batch; reading
+    through a recent snapshot keeps the cost of :func:`read_latest` to the
+    snapshot plus the batches after it.  Returns the written snapshot."""
+    _latest_rows(_sink_rows(spark, sink_path, previous), keys).write.mode("errorifexists").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path)

@@ -80,3 +80,34 @@ def test_client_counts_equal_batch(spark, log, stored, tmp_path):
     want = classify_clean(once, stored, "clean").filter(F.col("prediction").between(1, 4)).groupBy(
         "client_id", "prediction").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_snapshot_reads_equal_full_reads(spark, tmp_path):
+    """Per-batch sink rows are made up for the test: keys updated in several
+    batches, one key first seen after the snapshot."""
+    sink = str(tmp_path / "sink")
+    batches = {
+        0: [(1, 10, 1), (2, 20, 1)],
+        1: [(1, 11, 2)],
+        2: [(3, 30, 1), (2, 21, 2)],
+        3: [(1, 12, 3)],
+        4: [(4, 40, 1), (3, 31, 2)],
+        5: [(1, 13, 4)],
+    }
+
+    def write(ids):
+        for i in ids:
+            spark.createDataFrame(batches[i], "client_id BIGINT, prediction INT, n BIGINT").write.mode(
+                "overwrite").parquet(f"{sink}/_batch={i}")
+
+    write(range(4))
+    first = str(tmp_path / "snap1")
+    streaming.snapshot_latest(spark, sink, ["client_id"], first)
+    write(range(4, 6))
+    full = sorted(map(tuple, streaming.read_latest(spark, sink, ["client_id"]).collect()))
+    through = sorted(map(tuple, streaming.read_latest(spark, sink, ["client_id"], snapshot_path=first).collect()))
+    assert full == through == [(1, 13, 4), (2, 21, 2), (3, 31, 2), (4, 40, 1)]
+    second = str(tmp_path / "snap2")
+    streaming.snapshot_latest(spark, sink, ["client_id"], second, previous=first)
+    again = sorted(map(tuple, streaming.read_latest(spark, sink, ["client_id"], snapshot_path=second).collect()))
+    assert again == full
