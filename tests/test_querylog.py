@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from namewatch.operators import querylog as querylog_ops
 from namewatch.plans import querylog, stores
 from tests.compare import assert_same_rows, duck
 
@@ -237,3 +238,27 @@ def test_frequent_items_bounds(spark):
             if item not in got:
                 assert n <= bound
         assert len(got) <= 16 * math.ceil(1 / max_error)
+
+
+def test_heavy_threat_names_caps_at_k(spark):
+    """Made-up classified rows: 60 names each hold about 1.3% of the threat
+    queries, so more than k = 50 qualify; unique names and benign rows are
+    noise.  Exactly k names come back, ranked by count, each within the
+    stated error of its true count."""
+    import collections
+
+    rows = []
+    for i in range(60):
+        rows += [(f"heavy{i:02d}.example", 1 + i % 4)] * (100 + i)
+    rows += [(f"noise{i}.example", 2) for i in range(2000)]
+    rows += [("benign.example", 0)] * 3000
+    df = spark.createDataFrame(rows, "clean STRING, prediction INT").repartition(8)
+    truth = collections.Counter(c for c, p in rows if 1 <= p <= 4)
+    total = sum(truth.values())
+    got = querylog_ops.heavy_threat_names(df, k=50).collect()
+    assert [r["rank"] for r in got] == list(range(1, 51))
+    assert all(r["clean"] is not None and r["clean"].startswith("heavy") for r in got)
+    ns = [r["n"] for r in got]
+    assert ns == sorted(ns, reverse=True)
+    for r in got:
+        assert truth[r["clean"]] - 0.005 * total <= r["n"] <= truth[r["clean"]]
