@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namewatch.llm.decontaminate import benchmark_leaks
 from namewatch.llm.hilbert import hilbert_shards
+from namewatch.llm.licenses import license_notices
 from namewatch.llm.quality_rules import filter_by_rules
 from namewatch.llm.tables import documents
 
@@ -29,3 +31,13 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"), "good_probability")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item: one row per pair."""
+    return benchmark_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, by phrase and by notice."""
+    return license_notices(documents(spark, data_dir))
