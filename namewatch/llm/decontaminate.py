@@ -15,11 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.llm.tables import written
+from namewatch.llm.tables import broadcast_small, written
 
 WIDTH = 5
-MAX_BROADCAST_ROWS = 2_000_000
-"""Most rows of 16 bytes that are sent to every executor; larger sides are shuffled."""
 
 
 def shingle_set(text: Column) -> Column:
@@ -48,10 +46,6 @@ def bin_minima(shingles: Column, partition: Column) -> Column:
         s, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(s, i - 1)))))[0]
 
 
-def _maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
-
-
 def benchmark_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8, id_column: str = "doc_id",
                     text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
@@ -81,13 +75,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8,
                .where(F.pow(F.lit(2.0), F.col("part")) >= least_share * F.size("item_set"))
                .select("item", "part", F.size("item_set").alias("item_size"),
                        F.explode(bin_minima(F.col("item_set"), F.col("part"))).alias("hash")))
-    found = written(posted.join(_maybe_broadcast(queries, n_items[0] * 41), ["part", "hash"])
+    found = written(posted.join(broadcast_small(queries, n_items[0] * 41), ["part", "hash"])
                     .groupBy("id", "item").agg(F.count("*").alias("n"), F.first("item_size").alias("item_size"))
                     .where(F.col("n") >= 0.2 * F.col("item_size")).select("id", "item"), "benchmark-candidates")
     pairs = found.join(wanted, "item")
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     share = F.size(F.array_intersect(shingle_set(F.col("text")), F.col("item_set"))) / F.size("item_set")
-    return (texts.join(_maybe_broadcast(pairs, found.count()), "id")
+    return (texts.join(broadcast_small(pairs, found.count()), "id")
             .select(F.col("id").alias(id_column), F.col("item").alias(item_id), share.alias("containment"))
             .where(F.col("containment") >= least_share).groupBy(id_column, item_id)
             .agg(F.max("containment").alias("containment")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from namewatch.llm.decontaminate import benchmark_leaks
 from namewatch.llm.hilbert import hilbert_shards
 from namewatch.llm.licenses import license_notices
+from namewatch.llm.near_duplicates import near_duplicate_groups
 from namewatch.llm.quality_rules import filter_by_rules
 from namewatch.llm.tables import documents
 
@@ -41,3 +42,11 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document names, by phrase and by notice."""
     return license_notices(documents(spark, data_dir))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are at least 80 percent the
+    same; the document with the smallest id of each group is kept."""
+    groups = near_duplicate_groups(documents(spark, data_dir), width=4)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namewatch.session import scratch_path
+from namewatch.session import scratch_path, ship_package
+
+MAX_BROADCAST_ROWS = 500_000
+"""Most short rows that are sent to every executor; a larger side is shuffled."""
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -26,3 +32,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents whose labels no model may learn."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def broadcast_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Send a join side of known size to all executors if it is small."""
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``mapInArrow`` with this package at hand in the Python workers."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, schema)
