@@ -6,15 +6,27 @@ says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namewatch.llm.bpe import encode_texts, read_automaton
 from namewatch.llm.decontaminate import benchmark_leaks
 from namewatch.llm.hilbert import hilbert_shards
 from namewatch.llm.licenses import license_notices
 from namewatch.llm.near_duplicates import near_duplicate_groups
+from namewatch.llm.quality_neighbours import score_quality
 from namewatch.llm.quality_rules import filter_by_rules
-from namewatch.llm.tables import documents
+from namewatch.llm.repeated_lines import drop_repeated_lines
+from namewatch.llm.tables import documents, held_out
+from namewatch.llm.token_counts import count_tokens, read_pieces
+from namewatch.llm.toxicity import score_toxicity
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file; the folder is by default the one named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +62,41 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(documents(spark, data_dir), width=4)
     return groups.select("doc_id", "n_shingles", "component_id",
                          (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's line counts before and after long lines that five or more
+    documents share are dropped, and a digest of the text that stays."""
+    kept = drop_repeated_lines(documents(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of unigram tokens of each document."""
+    pieces = read_pieces(vocabulary or tokenizer_file("piece_bpe_32k.model"))
+    return count_tokens(documents(spark, data_dir), pieces)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    automaton = read_automaton(vocabulary or tokenizer_file("word_bpe_49k.json"))
+    encoded = encode_texts(documents(spark, data_dir), automaton)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _predicted(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled good; a fifth of the labels is held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return _predicted(score_quality(documents(spark, data_dir), labels, ~held_out(F.col("doc_id"))), 0.3)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled toxic; a fifth of the labels is held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return _predicted(score_toxicity(documents(spark, data_dir), labels, ~held_out(F.col("doc_id"))), 0.5)
