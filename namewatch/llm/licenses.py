@@ -67,7 +67,6 @@ def matching_templates(blocks: DataFrame, templates: list[tuple[str, str]], leas
     ``blocks`` has ``id`` and ``found``, the template words in the block, each
     once.  Returns ``id``, ``label`` and ``share``.
     """
-    spark = blocks.sparkSession
     sets = [(label, list(dict.fromkeys(_words(text)))) for label, text in templates]
     counts = {w: n for w, n in blocks.select(F.explode("found").alias("w")).groupBy("w").count().collect()}
     prefixes = []
@@ -75,8 +74,10 @@ def matching_templates(blocks: DataFrame, templates: list[tuple[str, str]], leas
         words = sorted(words, key=lambda w: (counts.get(w, 0), w))
         needed = math.ceil(least_share * len(words) - 1e-9)
         # With its first template word at place i, a block can hold no more than those from i on.
-        prefixes += [(w, i, needed, label, words) for i, w in enumerate(words[: len(words) - needed + 1])]
-    rare = spark.createDataFrame(prefixes, "word string, place int, needed int, label string, words array<string>")
+        prefixes += [F.struct(F.lit(w).alias("word"), F.lit(i).alias("place"), F.lit(needed).alias("needed"),
+                              F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"))
+                     for i, w in enumerate(words[: len(words) - needed + 1])]
+    rare = blocks.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
     posted = blocks.select("id", "found", F.explode("found").alias("word"))
     overlap = F.size(F.array_intersect("found", "words"))
     return (posted.join(F.broadcast(rare), "word")

@@ -113,7 +113,7 @@ class LabelModel:
         return 1 / (1 + F.exp(-(odds + math.log(self.good_share / (1 - self.good_share)))))
 
 
-def fit_label_model(votes: DataFrame, names: list[str], max_rounds: int = 30) -> LabelModel:
+def fit_label_model(votes: DataFrame, names: list[str], max_rounds: int = 20) -> LabelModel:
     """Expectation maximisation over the votes of all rows.
 
     Rows are first counted by vote pattern, of which there are at most
@@ -121,12 +121,10 @@ def fit_label_model(votes: DataFrame, names: list[str], max_rounds: int = 30) ->
     those counts.  Estimates are kept within 0.001 to 0.999 by one pseudo-count,
     and an empty table leaves the starting values.
     """
-    counted = votes.groupBy(*names).count().collect()
+    patterns = written(votes.groupBy(*names).count().coalesce(1), "vote-patterns")
     model = LabelModel(0.85, [0.97] * len(names), [0.4] * len(names))
-    if not counted:
+    if patterns.isEmpty():
         return model
-    patterns = votes.sparkSession.createDataFrame(
-        counted, ", ".join(f"{n} int" for n in names) + ", count long").coalesce(1)
     for _ in range(max_rounds):
         good, n = F.col("good") * F.col("count"), F.col("count")
         sums = patterns.withColumn("good", model.posterior(names)).agg(
@@ -142,7 +140,7 @@ def fit_label_model(votes: DataFrame, names: list[str], max_rounds: int = 30) ->
             [new.good_share, *new.vote_if_good, *new.vote_if_bad],
             [model.good_share, *model.vote_if_good, *model.vote_if_bad]))
         model = new
-        if change < 1e-4:
+        if change < 1e-3:
             break
     return model
 
