@@ -107,7 +107,3 @@ def top_confident_errors(scored: DataFrame, k: int, actual: str = "label_id", ke
     wrong = wrong.withColumn("confidence", F.element_at("probability", F.col("prediction") + 1))
     top = wrong.orderBy(F.col("confidence").desc(), F.col(key).asc()).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("confidence").desc(), F.col(key).asc())))
-
-
-def class_names_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(CLASS_NAMES)), "label_id INT, label STRING")

@@ -20,12 +20,13 @@ from namewatch import N_CLASSES
 from namewatch.functions.names import VOCAB
 
 GATES = ["forget", "input", "output", "candidate"]
-MAX_HIDDEN = 4096
-"""Largest hidden size accepted, which bounds what a load collects."""
-
 WEIGHT_SCHEMA = "model_id STRING, tensor STRING, row INT, col INT, value DOUBLE"
 
 
+class ModelTooLargeError(ValueError):
+    """Raised for a valid model that is larger than the caller allows."""
+
+
 class InvalidModelError(ValueError):
     """Raised when a weight table is incomplete or unusable for scoring."""
 
@@ -107,7 +108,7 @@ def check_models(weights: DataFrame) -> DataFrame:
     dims_ok = (
         F.col("lo0").isNotNull() & F.col("lo1").isNotNull() & F.col("lo2").isNotNull()
         & (F.col("lo0") == F.col("hi0")) & (F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))
-        & (h >= 1) & (h <= MAX_HIDDEN) & (h == F.floor(h))
+        & (h >= 1) & (h == F.floor(h))
         & (F.col("lo1") == h + VOCAB) & (F.col("lo2") == N_CLASSES)
     )
     dims = dims.select("model_id", F.when(dims_ok, h.cast("int")).alias("H"),
@@ -146,9 +147,12 @@ def check_models(weights: DataFrame) -> DataFrame:
     )
 
 
-def load_model(weights: DataFrame, model_id: str) -> RecurrentModel:
+def load_model(weights: DataFrame, model_id: str, max_hidden: int = 4096) -> RecurrentModel:
     """Check and load one model; an invalid model is refused with
-    :class:`InvalidModelError`."""
+    :class:`InvalidModelError`.
+
+    Loading collects the weights, so a valid model with a hidden size above
+    ``max_hidden`` is refused with :class:`ModelTooLargeError`."""
     mine = weights.filter(F.col("model_id") == model_id)
     status = check_models(mine).collect()
     if not status:
@@ -156,6 +160,8 @@ def load_model(weights: DataFrame, model_id: str) -> RecurrentModel:
     if not status[0]["valid"]:
         raise InvalidModelError(f"model {model_id!r} is unusable: {status[0]['reason']}")
     H = int(status[0]["hidden_size"])
+    if H > max_hidden:
+        raise ModelTooLargeError(f"model {model_id!r} has hidden size {H}, more than max_hidden={max_hidden}")
     pdf = mine.filter(F.col("tensor") != "dims").select("tensor", "row", "col", "value").toPandas()
     return model_from_cells(pdf, H)
 

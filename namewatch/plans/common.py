@@ -18,8 +18,19 @@ def name_lines(spark: SparkSession, data_dir: str, *prefixes: str) -> DataFrame:
 
 
 def model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> RecurrentModel:
-    """A checked stored model; invalid models are refused."""
+    """A checked stored model; invalid models are refused.
+
+    ``model_id`` names a model of the data folder, or, if it has a slash, is
+    the path of a weight table with one model, as training writes it to
+    ``<out_dir>/model``.
+    """
     ship_package(spark)
+    if "/" in model_id:
+        weights = spark.read.parquet(model_id)
+        names = [r[0] for r in weights.select("model_id").distinct().limit(2).collect()]
+        if len(names) != 1:
+            raise ValueError(f"{model_id} must hold one model")
+        return load_model(weights, names[0])
     return load_model(read_table(spark, data_dir, "model_weights"), model_id)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 def strip_cr(line: str = "line"):
     """Remove one trailing carriage return (files written with CRLF)."""
-    return F.regexp_replace(F.col(line), "\r$", "")
+    return F.regexp_replace(F.col(line), r"\r\z", "")
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:

@@ -45,9 +45,14 @@ def read_query_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def dedupe_stream(stream: DataFrame, dedupe_watermark: str | None = None) -> DataFrame:
-    """Each ``query_id`` passes once; replays are exact copies."""
+    """Each ``query_id`` passes once; replays are exact copies.
+
+    The watermark follows the arrival time, which a replay shares with its
+    original, so a query that arrives long after its event is never dropped
+    as late.
+    """
     if dedupe_watermark:
-        return stream.withWatermark("ts", dedupe_watermark).dropDuplicatesWithinWatermark(["query_id"])
+        return stream.withWatermark("received_at", dedupe_watermark).dropDuplicatesWithinWatermark(["query_id"])
     return stream.dropDuplicates(["query_id"])
 
 

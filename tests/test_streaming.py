@@ -111,3 +111,23 @@ def test_snapshot_reads_equal_full_reads(spark, tmp_path):
     streaming.snapshot_latest(spark, sink, ["client_id"], second, previous=first)
     again = sorted(map(tuple, streaming.read_latest(spark, sink, ["client_id"], snapshot_path=second).collect()))
     assert again == full
+
+
+def test_watermark_keeps_late_queries(spark, tmp_path):
+    """A query that arrives a day after its event passes; its replay does not.
+    The rows are made up for the test."""
+    import datetime as dt
+
+    from namewatch import streaming
+
+    at = lambda day, hour: dt.datetime(2026, 6, day, hour)
+    rows = [(1, at(2, 10), at(2, 10)), (2, at(2, 11), at(2, 11)), (3, at(1, 9), at(2, 12)), (3, at(1, 9), at(2, 12)),
+            (4, at(2, 13), at(2, 13))]
+    for k, (query, ts, received) in enumerate(rows):
+        row = (query, ts, received, 7, "a.example", "A", "NOERROR", None)
+        spark.createDataFrame([row], streaming.QUERY_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"in/{k}"))
+    stream = streaming.read_query_stream(spark, str(tmp_path / "in/*/*.parquet"), max_files_per_trigger=1)
+    query = streaming.start_append(streaming.dedupe_stream(stream, "1 hour"), str(tmp_path / "out"), str(tmp_path / "state"))
+    query.awaitTermination()
+    got = [r.query_id for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert sorted(got) == [1, 2, 3, 4]

@@ -117,3 +117,54 @@ def test_train_round_matches_sequential_sgd(spark):
     assert abs(st["loss_sum"] - ws["loss_sum"]) < 1e-9
     _, st3 = train_ops.train_round(draws, start, cfg, 0.01, 0, shards=3)
     assert st3["used"] == ws["used"] == len(rows)
+
+
+def test_many_rows_do_not_raise_the_loss(spark):
+    """Several rounds of all shards keep the loss near or below chance.
+    Names are made up for the test."""
+    cfg = train_ops.TrainConfig(profile="truncated", hidden=8, draws_per_round=800)
+    names = ["shop.example", "xkqzjvwp.test", "login-bank.invalid", "aGVsbG8tdGhlcmU.t.example", "beat.test"]
+    draws = spark.createDataFrame([(i, names[i % 5], i % 5) for i in range(1600)], "step BIGINT, clean STRING, label_id INT")
+    model, losses = train_ops.init_model(cfg), []
+    for first in (0, 800):
+        part = draws.filter(f"step >= {first} and step < {first + 800}")
+        model, stats = train_ops.train_round(part, model, cfg, 0.001, 0, shards=cfg.shards)
+        losses.append(stats["loss_sum"] / stats["used"])
+    assert losses[1] < losses[0]
+
+
+def test_gradients_match_finite_differences():
+    """Without clipping, clamping, truncation or dropout, the full profile's
+    gradient is the slope of the loss.  The names are made up."""
+    import pyarrow as pa
+
+    from namewatch.operators import kernel
+
+    model = train_ops.init_model(train_ops.TrainConfig(profile="full", hidden=6))
+    tokens, lengths = kernel.encode_strings(pa.array(["abc.example", "q1-w2.test"]))
+    labels = np.array([1, 3])
+
+    def run(flat):
+        m = train_ops.RecurrentModel.from_flat(flat, 6)
+        w = kernel.Weights(m.W, m.b, m.Wy, m.by, cell_clip=None)
+        return kernel.example_gradients(tokens, lengths, labels, w, "full", None, 1000, 1e9)
+
+    flat = model.flat()
+    g = run(flat)
+    # The profile doubles the step of the gate bias, which stands for two biases.
+    grad = np.concatenate([g["W"].ravel(), g["b"] / 2, g["Wy"].ravel(), g["by"]])
+    for i in np.argsort(-abs(grad))[:25]:
+        step = np.zeros_like(flat)
+        step[i] = 1e-5
+        slope = (run(flat + step)["loss"].sum() - run(flat - step)["loss"].sum()) / 2e-5
+        assert abs(slope - grad[i]) < 1e-6
+
+
+def test_trained_model_scores_in_the_normal_jobs(spark, small_dir, tmp_path):
+    from namewatch.plans import evaluation, scoring
+
+    cfg = train_ops.TrainConfig(profile="truncated", hidden=8, max_epochs=1)
+    base, _ = training.fit_on_files(spark, small_dir, cfg, str(tmp_path / "run"))
+    cells = evaluation.evaluate_model_on_test(spark, small_dir, f"{base}/model")
+    assert cells.count() == 25
+    assert scoring.classify_name_file(spark, small_dir, f"{base}/model").filter("prediction is not null").count() > 0
