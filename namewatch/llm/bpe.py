@@ -25,7 +25,7 @@ from namewatch.llm.tables import map_batches
 WORD_END = "</w>"
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_WORDS = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -50,6 +50,7 @@ class MergeAutomaton:
         self.longest = max(map(len, vocab), default=0)
         self.forbidden: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
+        self.encoded: dict[str, bytes] = {}
         for time, (a, b) in enumerate(merges):
             self._merge(time, vocab[a], vocab[b], vocab[a + b])
 
@@ -113,7 +114,8 @@ class _Encoder:
         self.automaton = automaton
         self.letters = str.maketrans({chr(b): c for b, c in enumerate(byte_letters())})
         self.special = re.compile("(" + "|".join(map(re.escape, automaton.special)) + ")") if automaton.special else None
-        self.cache: dict[str, bytes] = {}
+        # Kept with the automaton, which a worker process reuses for its next tasks.
+        self.cache = automaton.encoded
 
     def __call__(self, text: str) -> bytes:
         parts = self.special.split(text) if self.special else [text]
