@@ -26,6 +26,7 @@ WORD_END = "</w>"
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 MAX_CACHED_WORDS = 500_000
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 def byte_letters() -> list[str]:
@@ -78,6 +79,9 @@ class MergeAutomaton:
     def encode_word(self, letters: str) -> list[int]:
         """Token ids of a word given in byte letters."""
         n = len(letters)
+        whole = self.ids.get(letters + WORD_END)
+        if whole in self.parts:
+            return [whole]
         tokens, starts = [-1] * (n + 1), [0] * (n + 1)
         for end in range(1, n + 1):
             suffix = WORD_END if end == n else ""
@@ -124,18 +128,23 @@ class _Encoder:
 
     def _plain(self, text: str) -> bytes:
         # Letter by letter: a capital sigma becomes the same letter everywhere.
-        words = WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-        cache = self.cache
-        if len(cache) > MAX_CACHED_WORDS:
-            cache.clear()
-        out = []
-        for word in words:
-            ids = cache.get(word)
-            if ids is None:
-                letters = word.encode().decode("latin-1").translate(self.letters)
-                ids = cache[word] = np.array(self.automaton.encode_word(letters), dtype="<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if len(self.cache) > MAX_CACHED_WORDS:
+            self.cache.clear()
+        # No word holds white space.  Four control characters part strings in Python but are no white space here.
+        runs = [text] if SEPARATORS.search(text) else text.split()
+        return b"".join([self.cache.get(run) or self._run(run) for run in runs])
+
+    def _run(self, run: str) -> bytes:
+        """Encode the words of a run without white space, and keep the result."""
+        words = WORDS.findall(run)
+        if words == [run]:
+            letters = run.encode().decode("latin-1").translate(self.letters)
+            ids = np.array(self.automaton.encode_word(letters), dtype="<u4").tobytes()
+        else:
+            ids = b"".join([self.cache.get(word) or self._run(word) for word in words])
+        self.cache[run] = ids
+        return ids
 
 
 def encode_texts(docs: DataFrame, automaton: MergeAutomaton, id_column: str = "doc_id",
