@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namewatch.functions.time import utc_day
-from namewatch.operators import querylog
-from namewatch.plans.common import DEFAULT_MODEL, model, out_path
+from namewatch.operators import activity, querylog
+from namewatch.plans.common import DEFAULT_MODEL, model, out_path, sql_clean
 from namewatch.sources import read_table
 
 
@@ -91,6 +91,25 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return querylog.late_arrivals(_log(spark, data_dir))
 
 
+def beacon_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names looked up every 30, 60, 120 or 300 seconds."""
+    return activity.beacon_names(_log(spark, data_dir))
+
+
+def lookalike_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queried names one character away from a known benign name."""
+    return activity.lookalike_names(_log(spark, data_dir), read_table(spark, data_dir, "labeled_names"))
+
+
+def threat_sessions(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, gap_seconds: int = 1800,
+                    scored_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Each client's threat-class queries as sessions, ended by half an hour of silence."""
+    base = out_path(spark, out_dir, "threat_activity")
+    classified = classified_log(spark, data_dir, model_id, scored_dir)
+    activity.threat_activity(classified, gap_seconds).write.mode("overwrite").parquet(base)
+    return activity.threat_sessions(spark.read.parquet(base), gap_seconds)
+
+
 # Reference queries (DuckDB SQL over the tables as views).
 
 LATE_ARRIVAL_REPORT_SQL = """
@@ -104,3 +123,29 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE lag > 600)
        max(lag) AS max_lag_s, count(*) FILTER (WHERE ts < prior_ts) AS out_of_order
 FROM rows JOIN prior USING (received_at)
 GROUP BY 1"""
+
+
+NAMED_QUERIES_SQL = f"""
+SELECT * FROM (SELECT {sql_clean('qname')} AS clean, client_id, ts
+               FROM (SELECT DISTINCT query_id, ts, client_id, qname FROM dns_queries))
+WHERE clean <> ''"""
+
+BEACON_NAMES_SQL = f"""
+WITH beats AS (
+  SELECT clean, p AS period_s, count(*) AS n, count(DISTINCT client_id) AS clients, min(ts) AS first_ts,
+         max(ts) AS last_ts, sqrt(avg(cos(a)) ** 2 + avg(sin(a)) ** 2) AS strength
+  FROM (SELECT *, 2 * pi() * (epoch_us(ts) % (p * 1000000)) / (p * 1000000) AS a
+        FROM ({NAMED_QUERIES_SQL}), (SELECT unnest([30, 60, 120, 300]) AS p))
+  GROUP BY clean, p HAVING count(*) >= 10)
+SELECT clean, period_s, strength, n, clients, first_ts, last_ts
+FROM (SELECT *, max(strength) OVER (PARTITION BY clean) AS strongest FROM beats)
+WHERE strongest >= 0.9 AND strength >= strongest - 1e-9
+QUALIFY row_number() OVER (PARTITION BY clean ORDER BY period_s DESC) = 1"""
+
+LOOKALIKE_NAMES_SQL = f"""
+WITH known AS (SELECT DISTINCT {sql_clean('domain')} AS known FROM labeled_names WHERE label = 'benign'),
+suspects AS (SELECT clean AS suspect, count(*) AS n, count(DISTINCT client_id) AS clients, min(ts) AS first_ts
+             FROM ({NAMED_QUERIES_SQL}) WHERE clean NOT IN (SELECT known FROM known) GROUP BY clean)
+SELECT suspect, known, n, clients, first_ts
+FROM suspects JOIN known ON abs(length(suspect) - length(known)) <= 1 AND levenshtein(suspect, known) = 1
+WHERE known <> ''"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.operators import training_log
+from namewatch.plans.common import out_path
 from namewatch.sources import read_table
 
 
@@ -24,6 +25,14 @@ def spike_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_log.spike_epochs(training_log.epoch_metrics(_steps(spark, data_dir)))
 
 
+def train_history_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The epoch history of all training runs with loss spikes and anomalies.
+    The step log is read once, into one stored row per epoch."""
+    base = out_path(spark, out_dir, "step_summary")
+    training_log.step_summary(_steps(spark, data_dir)).write.mode("overwrite").parquet(base)
+    return training_log.history_report(read_table(spark, data_dir, "train_epochs"), spark.read.parquet(base))
+
+
 # Reference queries (DuckDB SQL over the tables as views).
 
 EPOCH_METRICS_SQL = """
@@ -59,3 +68,20 @@ walk AS (
          CASE WHEN o.mean_loss > 1.5 * w.next_ref THEN w.next_ref ELSE o.mean_loss END
   FROM walk w JOIN ordered o ON o.run_id = w.run_id AND o.k = w.k + 1)
 SELECT run_id, epoch, mean_loss, reference, spike FROM walk"""
+
+
+TRAIN_HISTORY_REPORT_SQL = f"""
+WITH anomalies AS (
+  SELECT run_id, epoch, count(*) FILTER (WHERE kind = 'explosion') AS explosions,
+         count(*) FILTER (WHERE kind = 'spike') AS loss_spikes
+  FROM ({LOSS_ANOMALIES_SQL}) GROUP BY run_id, epoch)
+SELECT h.run_id, h.epoch, h.learning_rate, h.validation_accuracy,
+       h.validation_accuracy > 0 AND NOT EXISTS (
+         SELECT 1 FROM train_epochs e WHERE e.run_id = h.run_id AND e.epoch < h.epoch
+           AND e.validation_accuracy >= h.validation_accuracy) AS improved,
+       m.used_steps, m.mean_loss, m.train_accuracy, s.spike,
+       coalesce(a.explosions, 0) AS explosions, coalesce(a.loss_spikes, 0) AS loss_spikes
+FROM train_epochs h
+LEFT JOIN ({EPOCH_METRICS_SQL}) m ON m.run_id = h.run_id AND m.epoch = h.epoch
+LEFT JOIN ({SPIKE_EPOCHS_SQL}) s ON s.run_id = h.run_id AND s.epoch = h.epoch
+LEFT JOIN anomalies a ON a.run_id = h.run_id AND a.epoch = h.epoch"""

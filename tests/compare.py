@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["class_info", "model_weights", "baseline_scores", "dns_queries", "labeled_names",
-          "name_lines", "train_steps"]
+          "name_lines", "train_steps", "train_epochs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from namewatch.operators import activity
 from namewatch.operators import querylog as querylog_ops
 from namewatch.plans import querylog, stores
 from tests.compare import assert_same_rows, duck
@@ -50,6 +51,27 @@ def test_threat_counts_by_day(spark, mid_dir, con):
     assert_same_rows(querylog.threat_counts_by_day(spark, mid_dir), con, sql, date_cols=("day",))
 
 
+def test_threat_sessions(spark, mid_dir, con):
+    sql = """
+    WITH threats AS (SELECT * FROM classified WHERE prediction BETWEEN 1 AND 4),
+    marked AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS begins
+               FROM threats WINDOW w AS (PARTITION BY client_id ORDER BY ts, query_id)),
+    numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY client_id ORDER BY ts, query_id) AS k
+                 FROM marked)
+    SELECT client_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS queries, count(DISTINCT clean) AS names,
+           count(*) FILTER (WHERE prediction = 1) AS dga, count(*) FILTER (WHERE prediction = 2) AS phishing,
+           count(*) FILTER (WHERE prediction = 3) AS tunneling, count(*) FILTER (WHERE prediction = 4) AS c2
+    FROM numbered GROUP BY client_id, k"""
+    assert assert_same_rows(querylog.threat_sessions(spark, mid_dir), con, sql) > 0
+
+
+def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
+    rows = spark.sql("""SELECT 1L AS client_id, timestamp_seconds(s) AS ts, 'x.test' AS clean, 4 AS prediction
+                        FROM VALUES (-10), (1790), (3590), (5391), (9000) AS t(s)""")
+    sessions = activity.threat_sessions(activity.threat_activity(rows)).orderBy("first_ts").collect()
+    assert [s.queries for s in sessions] == [3, 1, 1]
+
+
 def test_client_threat_summary(spark, mid_dir, con):
     sql = """
     SELECT client_id, count(*) AS total, count(prediction) AS scored,
