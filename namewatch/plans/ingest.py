@@ -50,16 +50,19 @@ def read_score_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_score_names(name_lines(spark, data_dir, "score/"))
 
 
+def _written_by_status(tagged: DataFrame, path: str) -> DataFrame:
+    """Write tagged rows in one pass, one folder for the accepted rows and one
+    for each reject reason (the quarantine), and read them back."""
+    rows = tagged.withColumn("status", F.coalesce("reject_reason", F.lit("accepted")))
+    rows.write.mode("overwrite").partitionBy("status").parquet(path)
+    return tagged.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def validate_labeled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag strictly read rows; accepted rows and rejected rows (the
-    quarantine) are written as two tables, and the tagged rows returned."""
+    """Tag strictly read rows, write them by status and return them."""
     tagged = validate_labeled_rows(read_labeled_strict(spark, data_dir))
-    base = out_path(spark, out_dir, "validated")
-    tagged.filter(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(f"{base}/accepted")
-    tagged.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
-    cols = ["file_name", "line_no", "domain", "label", "label_id", "reject_reason"]
-    return spark.read.parquet(f"{base}/accepted").select(*cols).unionByName(
-        spark.read.parquet(f"{base}/quarantine").select(*cols))
+    return _written_by_status(tagged, out_path(spark, out_dir, "validated")).select(
+        "file_name", "line_no", "domain", "label", "label_id", "reject_reason")
 
 
 def encode_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +76,21 @@ def training_rows(spark: SparkSession, data_dir: str, prefix: str = "train/") ->
 
 
 def prepare_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Strictly read the training files, quarantine rejected lines with
-    their reason, write the encoded table and return it."""
+    """Strictly read the training files, encode the accepted lines and return
+    the encoded table.
+
+    Writes ``lines`` (all lines by status, rejected ones with their reason),
+    ``encoded``, ``profile`` (counts per class and reject reason) and
+    ``first_examples`` (three encoded rows of each class)."""
     base = out_path(spark, out_dir, "training_set")
-    tagged = validate_labeled_rows(parse_labeled_strict(name_lines(spark, data_dir, "train/")))
-    tagged.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
-    encoded = prepare.encode_domains(prepare.clean_domains(tagged.filter(F.col("reject_reason").isNull())))
-    encoded.select("file_name", "line_no", "clean", "tokens", "seq_len", "label_id").write.mode(
-        "overwrite").parquet(f"{base}/encoded")
-    return spark.read.parquet(f"{base}/encoded")
+    tagged = _written_by_status(
+        validate_labeled_rows(parse_labeled_strict(name_lines(spark, data_dir, "train/"))), f"{base}/lines")
+    prepare.accepted_encoded(tagged.filter(F.col("status") == "accepted")).write.mode("overwrite").parquet(
+        f"{base}/encoded")
+    encoded = spark.read.parquet(f"{base}/encoded")
+    prepare.dataset_profile(tagged).coalesce(1).write.mode("overwrite").parquet(f"{base}/profile")
+    prepare.first_examples(encoded).coalesce(1).write.mode("overwrite").parquet(f"{base}/first_examples")
+    return encoded
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +122,21 @@ def one_hot_store_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.one_hot_sequences(encode_store_names(spark, data_dir), "name_id")
 
 
+def _row_digest(rows: DataFrame) -> tuple:
+    """Equal for tables with the same rows in any order, repeats counted."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("domain", "label").cast("decimal(38,0)"))).first())
+
+
 def write_labeled_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the labelled-name store as headed ``domain,label`` files and
-    return what the strict reader reads back from them."""
+    return what the strict reader reads back; a difference is an error."""
     base = out_path(spark, out_dir, "labeled_csv")
-    write_labeled_csv(read_table(spark, data_dir, "labeled_names"), base, mode="overwrite")
-    back = parse_labeled_strict(read_text_lines(spark, f"{base}/*.csv", root=base))
-    return back.select("domain", "label")
-
-
-def written_rows_expected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a labelled CSV write must give back."""
-    return writable_labeled(read_table(spark, data_dir, "labeled_names"))
+    store = read_table(spark, data_dir, "labeled_names")
+    write_labeled_csv(store, base, mode="overwrite")
+    back = parse_labeled_strict(read_text_lines(spark, f"{base}/*.csv", root=base)).select("domain", "label")
+    if _row_digest(back) != _row_digest(writable_labeled(store)):
+        raise ValueError(f"the files in {base} do not hold the rows written to them")
+    return back
 
 
 def load_model_checked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namewatch import CLASS_NAMES
 from namewatch.functions.names import clean_name, label_id
 from namewatch.operators import metrics, scoring
-from namewatch.plans.common import DEFAULT_MODEL, model, name_lines
+from namewatch.plans.common import DEFAULT_MODEL, model, name_lines, out_path
 from namewatch.sources import parse_score_names, read_table
 
 
@@ -99,9 +99,8 @@ def model_agreement(spark: SparkSession, data_dir: str, model_a: str = "lstm_h32
         F.count(F.lit(1)).alias("n"))
 
 
-def classify_name_file(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Per-name verdicts for the score files."""
-    names = parse_score_names(name_lines(spark, data_dir, "score/"))
+def _scored_names(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
+    names = parse_score_names(name_lines(spark, data_dir, "score/"), header_after_unnamed=False)
     scored = scoring.classify_domains(names, model(spark, data_dir, model_id))
     info = F.broadcast(read_table(spark, data_dir, "class_info").select(
         F.col("label_id").alias("prediction"), "class_name"))  # five rows
@@ -127,15 +126,28 @@ def _summary_rows(counts: DataFrame, class_info: DataFrame, keys: list[str]) ->
     return rows.groupBy(*keys, "class_name").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Per class (zeros included), total scored and skipped-as-empty counts
-    of a score-file run, seven rows, from one aggregation."""
-    scored = classify_name_file(spark, data_dir, model_id)
+def _run_summary(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
     counts = scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
-    info = read_table(spark, data_dir, "class_info")
     # one zero row per name keeps all seven rows when nothing was scored
     zeros = spark.createDataFrame([(None, 0)], "prediction INT, n BIGINT")
-    return _summary_rows(counts.unionByName(zeros), info, [])
+    return _summary_rows(counts.unionByName(zeros), read_table(spark, data_dir, "class_info"), [])
+
+
+def classify_name_file(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
+                       out_dir: str | None = None) -> DataFrame:
+    """Per-name verdicts for the score files, written as ``names`` beside
+    their ``summary``: names per class, total scored and skipped as empty."""
+    base = out_path(spark, out_dir, "scored_names")
+    _scored_names(spark, data_dir, model_id).write.mode("overwrite").parquet(f"{base}/names")
+    names = spark.read.parquet(f"{base}/names")
+    _run_summary(spark, data_dir, names).coalesce(1).write.mode("overwrite").parquet(f"{base}/summary")
+    return names
+
+
+def prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Per class (zeros included), total scored and skipped-as-empty counts
+    of a score-file run, seven rows, from one aggregation."""
+    return _run_summary(spark, data_dir, _scored_names(spark, data_dir, model_id))
 
 
 def file_prediction_summary(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -147,7 +159,7 @@ def file_prediction_summary(spark: SparkSession, data_dir: str, model_id: str =
     Counts are one aggregation keyed by (file, class), combined map-side,
     and each file's at most six count rows are spread over the seven output
     names, so no step holds a whole file."""
-    scored = classify_name_file(spark, data_dir, model_id)
+    scored = _scored_names(spark, data_dir, model_id)
     counts = scored.groupBy("file_name", "prediction").agg(F.count(F.lit(1)).alias("n"))
     return _summary_rows(counts, read_table(spark, data_dir, "class_info"), ["file_name"]).select(
         "file_name", "class_name", "n")

@@ -53,18 +53,19 @@ def parse_labeled_lenient(lines: DataFrame) -> DataFrame:
     return kept.filter(F.col("label").isin(CLASS_NAMES)).withColumn("label_id", label_id("label"))
 
 
-def parse_score_names(lines: DataFrame) -> DataFrame:
+def parse_score_names(lines: DataFrame, header_after_unnamed: bool = True) -> DataFrame:
     """Names to score: the first field of each line.
 
     In each file the first line with a non-empty name is a header, and
     dropped, only if that name is ``domain``, ``Domain`` or ``query``.
-    Lines with an empty name are dropped.  Names are not trimmed.
+    Without ``header_after_unnamed`` only the first non-empty line can be one,
+    even if its name is empty.  Lines with an empty name are dropped.  Names
+    are not trimmed.
     """
-    named = lines.select(
-        "file_name", "line_no",
-        F.substring_index(strip_cr("line"), ",", 1).alias("domain"),
-    ).filter(F.col("domain") != "")
-    first = named.groupBy("file_name").agg(
+    rows = lines.select("file_name", "line_no", strip_cr("line").alias("line")).filter(F.col("line") != "")
+    rows = rows.select("file_name", "line_no", F.substring_index("line", ",", 1).alias("domain"))
+    named = rows.filter(F.col("domain") != "")
+    first = (named if header_after_unnamed else rows).groupBy("file_name").agg(
         F.min_by(F.struct("line_no", "domain"), F.col("line_no")).alias("_first"))
     headers = first.filter(F.col("_first.domain").isin(HEADER_NAMES)).select(
         "file_name", F.col("_first.line_no").alias("line_no"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from namewatch.plans import ingest
+from namewatch.plans import evaluation, ingest, scoring
+from namewatch.sources import parse_score_names
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -29,3 +30,34 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_training_set_is_written_with_its_reports(spark, mid_dir, tmp_path):
+    encoded = ingest.prepare_training_set(spark, mid_dir, str(tmp_path))
+    con = duck(mid_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/profile"), con, ingest.DATASET_PROFILE_SQL)
+    rejected = spark.read.parquet(f"{tmp_path}/lines").where("status <> 'accepted'")
+    [(n_lines,)] = con.sql(f"SELECT count(*) FROM ({ingest.READ_LABELED_STRICT_SQL})"
+                           " WHERE starts_with(file_name, 'train/')").fetchall()
+    assert rejected.count() + encoded.count() == n_lines
+    assert spark.read.parquet(f"{tmp_path}/first_examples").groupBy("label_id").count().where("count > 3").isEmpty()
+
+
+def test_evaluation_and_name_scoring_write_their_summaries(spark, small_dir, tmp_path):
+    cells = {(r.actual, r.predicted): r.n for r in evaluation.evaluate_model_on_test(
+        spark, small_dir, out_dir=f"{tmp_path}/test").collect()}
+    overall = spark.read.parquet(f"{tmp_path}/test/accuracy").first()
+    assert (overall.correct, overall.total) == (sum(cells[k, k] for k in range(5)), sum(cells.values()))
+    for r in spark.read.parquet(f"{tmp_path}/test/per_class").collect():
+        assert r.correct == cells[r.actual, r.actual]
+
+    names = scoring.classify_name_file(spark, small_dir, out_dir=f"{tmp_path}/names")
+    summary = {r.class_name: r.n for r in spark.read.parquet(f"{tmp_path}/names/summary").collect()}
+    assert len(summary) == 7 and summary["total"] + summary["skipped"] == names.count()
+
+
+def test_only_the_first_line_of_a_score_file_is_a_header(spark):
+    lines = spark.createDataFrame([("score/a.csv", 1, "\r"), ("score/a.csv", 2, ",x"), ("score/a.csv", 3, "domain")],
+                                  "file_name string, line_no int, line string")
+    assert parse_score_names(lines).count() == 0
+    assert [r.line_no for r in parse_score_names(lines, header_after_unnamed=False).collect()] == [3]
