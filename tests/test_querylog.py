@@ -284,3 +284,15 @@ def test_heavy_threat_names_caps_at_k(spark):
     assert ns == sorted(ns, reverse=True)
     for r in got:
         assert truth[r["clean"]] - 0.005 * total <= r["n"] <= truth[r["clean"]]
+
+
+def test_lookalikes_are_one_character_away(spark):
+    # Names made up for the test.
+    log = spark.sql("""SELECT id AS query_id, timestamp_seconds(id) AS ts, id % 2 AS client_id, name AS qname
+                       FROM VALUES (1L, 'bank.test'), (2L, 'bamk.test'), (3L, 'BAMK.test.'), (3L, 'BAMK.test.'),
+                       (4L, 'bankk.test'), (5L, 'ank.test'), (6L, 'bnak.test'), (7L, 'bank.tes'), (8L, 'b'),
+                       (9L, 'xbank.test'), (10L, 'bank.testxy'), (11L, ''), (12L, NULL) AS t(id, name)""")
+    labeled = spark.sql("SELECT * FROM VALUES ('Bank.test', 'benign'), ('a', 'benign'), ('bnak.tesst', 'c2') AS t(domain, label)")
+    found = {(r.suspect, r.known): (r.n, r.clients) for r in activity.lookalike_names(log, labeled).collect()}
+    assert found == {("bamk.test", "bank.test"): (2, 2), ("b", "a"): (1, 1), **{
+        (name, "bank.test"): (1, 1) for name in ("bankk.test", "ank.test", "bank.tes", "xbank.test")}}
