@@ -9,8 +9,7 @@ remove a document that all others find good.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -96,53 +95,63 @@ def rule_votes() -> list[Column]:
             .cast("int").alias(name) for name, (share, good, bad) in RULES.items()]
 
 
-@dataclass
-class LabelModel:
-    """What the votes say: the share of good documents and, per rule, the
-    chance of a good vote, among votes cast, on good and on bad documents."""
+def good_probability(model: Column, votes: list[Column]) -> Column:
+    """Probability that a document with these votes is good.
 
-    good_share: float
-    vote_if_good: list[float]
-    vote_if_bad: list[float]
+    ``model`` holds the ``share`` of good documents and, per rule, the chance of
+    a good vote, among votes cast, on good (``if_good``) and on bad documents
+    (``if_bad``).
+    """
+    odds = F.ln(model["share"] / (1 - model["share"]))
+    for i, vote in enumerate(votes):
+        good, bad = model["if_good"][i], model["if_bad"][i]
+        odds += F.when(vote == 1, F.ln(good / bad)).when(vote == 0, F.ln((1 - good) / (1 - bad))).otherwise(0.0)
+    return 1 / (1 + F.exp(-odds))
+
+
+def _model(share: Column, if_good: list[Column], if_bad: list[Column]) -> Column:
+    return F.struct(share.alias("share"), F.array(*if_good).alias("if_good"), F.array(*if_bad).alias("if_bad"))
+
+
+def _next_model(patterns: Column, model: Column, n_rules: int) -> Column:
+    """One round of expectation maximisation over counted vote patterns."""
+    judged = F.transform(patterns, lambda p: F.struct(
+        p["votes"].alias("votes"), p["n"].alias("all"),
+        (p["n"] * good_probability(model, [p["votes"][i] for i in range(n_rules)])).alias("good")))
+
+    def estimates(rows: Column) -> Column:
+        total = lambda value: F.aggregate(rows, F.lit(0.0), lambda s, p: s + value(p))
+        within = lambda x: F.greatest(F.lit(0.001), F.least(F.lit(0.999), x))
+        bad = lambda p: p["all"] - p["good"]
+        good = lambda p: p["good"]
+
+        def rate(i: int, part: Callable[[Column], Column]) -> Column:
+            up = total(lambda p: F.when(p["votes"][i] == 1, part(p)).otherwise(0.0))
+            cast = total(lambda p: F.when(p["votes"][i].isNotNull(), part(p)).otherwise(0.0))
+            return within((up + 0.5) / (cast + 1))
+
+        return _model(within(total(good) / total(lambda p: p["all"])),
+                      [rate(i, good) for i in range(n_rules)], [rate(i, bad) for i in range(n_rules)])
 
-    def posterior(self, votes: list[str]) -> Column:
-        """Probability that a document with these votes is good."""
-        odds = reduce(lambda a, b: a + b, (
-            F.when(F.col(v) == 1, math.log(g / b)).when(F.col(v) == 0, math.log((1 - g) / (1 - b))).otherwise(0.0)
-            for v, g, b in zip(votes, self.vote_if_good, self.vote_if_bad)))
-        return 1 / (1 + F.exp(-(odds + math.log(self.good_share / (1 - self.good_share)))))
+    return F.transform(F.array(judged), estimates)[0]
 
 
-def fit_label_model(votes: DataFrame, names: list[str], max_rounds: int = 20) -> LabelModel:
-    """Expectation maximisation over the votes of all rows.
+def fit_label_model(votes: DataFrame, names: list[str], rounds: int = 20) -> Column:
+    """Expectation maximisation over the votes of all rows, as a constant for
+    :func:`good_probability`.
 
     Rows are first counted by vote pattern, of which there are at most
-    3^rules however many rows there are; each round is one aggregation over
-    those counts.  Estimates are kept within 0.001 to 0.999 by one pseudo-count,
-    and an empty table leaves the starting values.
+    3^rules however many rows there are; all rounds then run over those counts
+    within one expression.  Estimates are kept within 0.001 to 0.999 by one
+    pseudo-count, and an empty table leaves the starting values.
     """
-    patterns = written(votes.groupBy(*names).count().coalesce(1), "vote-patterns")
-    model = LabelModel(0.85, [0.97] * len(names), [0.4] * len(names))
-    if patterns.isEmpty():
-        return model
-    for _ in range(max_rounds):
-        good, n = F.col("good") * F.col("count"), F.col("count")
-        sums = patterns.withColumn("good", model.posterior(names)).agg(
-            F.sum(good).alias("good"), F.sum(n).alias("all"),
-            *[F.coalesce(F.sum(F.when(F.col(v).isNotNull(), x)), F.lit(0.0)).alias(f"{v}_{k}_cast")
-              for v in names for k, x in (("good", good), ("bad", n - good))],
-            *[F.coalesce(F.sum(F.when(F.col(v) == 1, x)), F.lit(0.0)).alias(f"{v}_{k}_up")
-              for v in names for k, x in (("good", good), ("bad", n - good))]).first()
-        share = lambda v, k: min(0.999, max(0.001, (sums[f"{v}_{k}_up"] + 0.5) / (sums[f"{v}_{k}_cast"] + 1)))
-        new = LabelModel(min(0.999, max(0.001, sums["good"] / sums["all"])),
-                         [share(v, "good") for v in names], [share(v, "bad") for v in names])
-        change = max(abs(a - b) for a, b in zip(
-            [new.good_share, *new.vote_if_good, *new.vote_if_bad],
-            [model.good_share, *model.vote_if_good, *model.vote_if_bad]))
-        model = new
-        if change < 1e-3:
-            break
-    return model
+    start = _model(F.lit(0.85), [F.lit(0.97)] * len(names), [F.lit(0.4)] * len(names))
+    pattern = F.struct(F.array(*names).alias("votes"), F.col("count").cast("double").alias("n"))
+    patterns = votes.groupBy(*names).count().agg(F.sort_array(F.collect_list(pattern)).alias("patterns"))
+    turns = F.when(F.size("patterns") > 0, F.sequence(F.lit(1), F.lit(rounds))).otherwise(F.array().cast("array<int>"))
+    fitted = patterns.select(F.aggregate(
+        turns, start, lambda model, _: _next_model(F.col("patterns"), model, len(names))).alias("model")).first()["model"]
+    return _model(F.lit(fitted["share"]), [F.lit(x) for x in fitted["if_good"]], [F.lit(x) for x in fitted["if_bad"]])
 
 
 def filter_by_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -160,6 +169,6 @@ def filter_by_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     profile = written(text_profile(docs, id_column, text_column).select("*", *rule_votes()), "text-profile")
     model = fit_label_model(profile, list(RULES))
-    probability = model.posterior(list(RULES))
+    probability = good_probability(model, [F.col(rule) for rule in RULES])
     return (profile.withColumn("good_probability", probability)
             .withColumn("passes", F.col("good_probability") >= least_good).withColumnRenamed("id", id_column))
