@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,7 +28,11 @@ from namewatch.llm.tables import map_batches
 WORD_END = "</w>"
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
+END = "\0"
+"""Stands for the word end in a word's letters, none of which is this character."""
+
 MAX_CACHED_WORDS = 500_000
+MAX_TRANSITIONS = 1_000_000
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -48,12 +55,16 @@ class MergeAutomaton:
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
         self.ids, self.special = vocab, special
         self.labels = {i: t for t, i in [*vocab.items(), *special.items()]}
-        self.longest = max(map(len, vocab), default=0)
         self.forbidden: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
-        self.encoded: dict[str, bytes] = {}
         for time, (a, b) in enumerate(merges):
             self._merge(time, vocab[a], vocab[b], vocab[a + b])
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with empty tables of transitions and of encoded words."""
+        self.transitions: dict[tuple[int, int], bool] = {}
+        self.encoded: dict[str, bytes] = {}
 
     def _merge(self, time: int, a: int, b: int, c: int) -> None:
         if self.follows(a, b):
@@ -76,22 +87,34 @@ class MergeAutomaton:
                 return True
             _, t, state_time = self.parts[t]
 
+    @cached_property
+    def arcs(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a word that some word's encoding holds, by length and id."""
+        found = ahocorasick.Automaton()
+        for label, token in self.ids.items():
+            letters = label.removesuffix(WORD_END) + END if label.endswith(WORD_END) else label
+            if token in self.parts or len(letters.removesuffix(END)) == 1:
+                found.add_word(letters, (len(letters), token))
+        found.make_automaton()
+        return found
+
     def encode_word(self, letters: str) -> list[int]:
         """Token ids of a word given in byte letters."""
-        n = len(letters)
-        whole = self.ids.get(letters + WORD_END)
-        if whole in self.parts:
-            return [whole]
-        tokens, starts = [-1] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
-            suffix = WORD_END if end == n else ""
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(letters[start:end] + suffix)
-                if token is None or (end - start > 1 and token not in self.parts):
+        n = len(letters) + 1
+        tokens, starts, transitions, done = [-1] * (n + 1), [0] * (n + 1), self.transitions, -1
+        for last, (length, token) in self.arcs.iter(letters + END):
+            # Only one token can end the accepted path to a place.
+            if last == done:
+                continue
+            start = last + 1 - length
+            if start:
+                step = tokens[start], token
+                open_step = transitions.get(step)
+                if open_step is None:
+                    open_step = transitions[step] = self.follows(*step)
+                if not open_step:
                     continue
-                if start == 0 or self.follows(tokens[start], token):
-                    tokens[end], starts[end] = token, start
-                    break
+            tokens[last + 1], starts[last + 1], done = token, start, last
         out, end = [], n
         while end:
             out.append(tokens[end])
@@ -129,8 +152,9 @@ class _Encoder:
     def _plain(self, text: str) -> bytes:
         # Letter by letter: a capital sigma becomes the same letter everywhere.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        if len(self.cache) > MAX_CACHED_WORDS:
-            self.cache.clear()
+        if len(self.cache) > MAX_CACHED_WORDS or len(self.automaton.transitions) > MAX_TRANSITIONS:
+            self.automaton.forget()
+            self.cache = self.automaton.encoded
         # No word holds white space.  Four control characters part strings in Python but are no white space here.
         runs = [text] if SEPARATORS.search(text) else text.split()
         return b"".join([self.cache.get(run) or self._run(run) for run in runs])
@@ -140,7 +164,8 @@ class _Encoder:
         words = WORDS.findall(run)
         if words == [run]:
             letters = run.encode().decode("latin-1").translate(self.letters)
-            ids = np.array(self.automaton.encode_word(letters), dtype="<u4").tobytes()
+            tokens = self.automaton.encode_word(letters)
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         else:
             ids = b"".join([self.cache.get(word) or self._run(word) for word in words])
         self.cache[run] = ids
