@@ -3,10 +3,6 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,12 +27,16 @@ def drop_replays(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def delivered_queries(log: DataFrame) -> DataFrame:
+    """One row per delivered query: ``query_id, ts, client_id, clean``."""
+    rows = drop_replays(log.select("query_id", "ts", "client_id", "qname"))
+    return rows.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"))
+
+
 def classify_log(log: DataFrame, model: RecurrentModel) -> DataFrame:
     """One row per delivered query: ``query_id, ts, client_id, clean,
     prediction, confidence_pct``; NULLs when the name cleans to empty."""
-    rows = drop_replays(log.select("query_id", "ts", "client_id", "qname"))
-    rows = rows.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"))
-    return classify_clean(rows, model, "clean").select(
+    return classify_clean(delivered_queries(log), model, "clean").select(
         "query_id", "ts", "client_id", "clean", "prediction", "confidence_pct")
 
 
@@ -63,9 +63,9 @@ def threat_counts_by_day(classified: DataFrame, class_info: DataFrame) -> DataFr
 
 def client_threat_summary(classified: DataFrame) -> DataFrame:
     """Per client: totals, scored, per-threat-class counts, distinct threat
-    names and first/last query time.  The distinct count is taken over a
-    (client, name) pre-aggregation so the hot client's rows are combined
-    map-side before any shuffle."""
+    names and first/last query time.  Queries are first counted per client
+    and name, so the hot client's rows are combined map-side before any
+    shuffle and each threat name is one row."""
     threat = F.col("prediction").between(1, N_CLASSES - 1)
     per_name = classified.groupBy("client_id", "clean", "prediction").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
@@ -74,88 +74,58 @@ def client_threat_summary(classified: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("prediction").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("scored"),
         *[F.sum(F.when(F.col("prediction") == k, F.col("n")).otherwise(0)).cast("bigint").alias(name)
           for k, name in ((1, "dga"), (2, "phishing"), (3, "tunneling"), (4, "c2"))],
-        F.count_distinct(F.when(threat, F.col("clean"))).alias("distinct_threat_names"),
+        F.count(F.when(threat, F.col("clean"))).alias("distinct_threat_names"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
     )
 
 
-def threat_name_stats(classified: DataFrame) -> DataFrame:
+def threat_name_stats(queries: DataFrame, model: RecurrentModel | None = None) -> DataFrame:
     """Per threat-class (clean, prediction): first and last time, queries,
     distinct clients and the client of the earliest query (ties by the
-    smaller client id)."""
-    rows = classified.filter(F.col("prediction").between(1, N_CLASSES - 1))
-    per_client = rows.groupBy("clean", "prediction", "client_id").agg(
+    smaller client id).
+
+    ``queries`` are classified already or, with a ``model``, only cleaned:
+    then each distinct name is scored once, after counting."""
+    is_threat = F.col("prediction").between(1, N_CLASSES - 1)
+    if model is not None:
+        return classify_clean(_name_stats(queries, "clean"), model, "clean").filter(is_threat).drop(
+            "confidence_pct", "probability")
+    return _name_stats(queries.filter(is_threat), "clean", "prediction")
+
+
+def _name_stats(queries: DataFrame, *keys: str) -> DataFrame:
+    per_client = queries.groupBy(*keys, "client_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    return per_client.groupBy("clean", "prediction").agg(
+    return per_client.groupBy(*keys).agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("clients"),
         F.min_by("client_id", F.struct("first_ts", "client_id")).alias("first_client"),
     )
 
 
-def top_threat_names(classified: DataFrame, k: int = 20) -> DataFrame:
+def top_threat_names(stats: DataFrame, k: int = 20) -> DataFrame:
     """Per threat class, the ``k`` names with most queries (ties by name),
     with query and distinct-client counts.  The per-class ranking runs on
-    the aggregated (name, class) rows and is planned as a group limit."""
-    stats = threat_name_stats(classified)
+    the rows of :func:`threat_name_stats` and is planned as a group limit."""
     w = Window.partitionBy("prediction").orderBy(F.col("n").desc(), F.col("clean").asc())
     return stats.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "prediction", F.col("rank").cast("int"), "clean", "n", "clients")
 
 
-def frequent_items(rows: DataFrame, col: str, max_error: float) -> DataFrame:
-    """Mergeable frequent-item (Misra-Gries) summaries of a string column.
-
-    Each partition keeps at most ``m = ceil(1 / max_error)`` counters: after
-    each Arrow batch its counts are added in, and when more than ``m``
-    values are held all are lowered by the (m+1)-th largest count and the
-    values that reach zero dropped.  The summaries are then added by value.
-    Returns ``(item, n)``: for every value, ``true - max_error * N <= n <=
-    true`` (values missing from the result have ``true <= max_error * N``),
-    plus one row with a NULL item holding N, the number of non-NULL values.
-    A task holds at most ``m`` counters and one batch, and the shuffle
-    carries at most ``m + 1`` rows per partition, however many distinct
-    values there are."""
-    counters = math.ceil(1.0 / max_error)
-
-    def summarise(batches):
-        counts, total = None, 0
-        for pdf in batches:
-            vc = pdf["item"].dropna().value_counts()
-            total += int(vc.sum())
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > counters:
-                top = counts.nlargest(counters + 1)
-                counts = top.iloc[:counters] - top.iloc[-1]
-                counts = counts[counts > 0]
-        if counts is None:
-            return
-        yield pd.DataFrame({"item": pd.array(list(counts.index) + [None], dtype="object"),
-                            "n": np.append(counts.to_numpy(np.int64), total)})
-
-    summaries = rows.select(F.col(col).alias("item")).mapInPandas(summarise, "item STRING, n BIGINT")
-    return summaries.groupBy("item").agg(F.sum("n").alias("n"))
-
-
-def heavy_threat_names(classified: DataFrame, k: int = 50, floor_share: float = 0.005) -> DataFrame:
-    """Most-queried threat-class names, from frequent-item summaries with a
-    count error of at most ``floor_share`` of the threat queries.  Names
-    whose estimate reaches ``floor_share`` are reported, up to ``k``: every
-    name above twice that share is among them, none below it, and each
-    estimate is within ``floor_share`` of the true count."""
+def heavy_threat_names(classified: DataFrame, k: int = 50, floor_share: float = 0.005,
+                       max_tracked: int = 10_000) -> DataFrame:
+    """Most-queried threat-class names, from a mergeable frequent-item sketch.
+
+    The sketch tracks ``max_tracked`` names, whatever the number of distinct
+    ones, and its counts are off by at most ``4 / max_tracked`` of the threat
+    queries.  Names whose estimate reaches one and a half times
+    ``floor_share`` are reported, up to ``k``: every name above twice that
+    share is among them, and none below it."""
     rows = classified.filter(F.col("prediction").between(1, N_CLASSES - 1))
-    counts = frequent_items(rows, "clean", floor_share)
-    # Both uses of the summaries must read the same shuffle, so that the log
-    # is scored once: nothing filters on the item before the limit (such a
-    # filter would be pushed below the aggregation into one use only).  The
-    # NULL row holds the total, the largest count, so it sorts first and is
-    # dropped after the limit.
-    total = counts.agg(F.sum(F.when(F.col("item").isNull(), F.col("n"))).alias("total"))
-    top = counts.crossJoin(total).filter(F.col("n") >= F.col("total") * floor_share)  # one-row total
-    top = top.orderBy(F.col("n").desc(), F.col("item").asc_nulls_first()).limit(k + 1)
-    top = top.filter(F.col("item").isNotNull()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("item").asc())).cast("int").alias("rank"),
-                      F.col("item").alias("clean"), "n")
+    sketch = rows.agg(F.count("clean").alias("total"), F.expr(f"approx_top_k(clean, {k}, {max_tracked})").alias("top"))
+    top = sketch.select("total", F.inline("top").alias("clean", "n")).filter(F.col("n") >= 1.5 * floor_share * F.col("total"))
+    by_count = Window.orderBy(F.col("n").desc(), F.col("clean").asc())  # k rows at most
+    return top.select(F.row_number().over(by_count).cast("int").alias("rank"), "clean", "n")
 
 
 def length_quantiles(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -188,7 +158,7 @@ def late_arrivals(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     gives the maximum of earlier buckets; and a window over one row per
     arrival day gives the maximum of earlier days.  No window holds more
     than a day of buckets or a bucket of rows in one task."""
-    rows = log.dropDuplicates().select(
+    rows = drop_replays(log.select("query_id", "ts", "received_at")).select(
         "ts", "received_at",
         F.unix_micros("received_at").alias("r_us"),
         ((F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6).alias("lag"))

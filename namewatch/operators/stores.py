@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from namewatch import CLASS_NAMES
 from namewatch.functions.names import clean_name, lenient_label
 from namewatch.operators.model_table import RecurrentModel
+from namewatch.operators.querylog import drop_replays
 from namewatch.operators.scoring import classify_clean
 
 
@@ -52,10 +53,10 @@ def merge_query_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
 
     Empty clean names are skipped.  A replay is an exact copy of its query,
     arrival time included, so it arrives in the same batch and is removed
-    there by ``query_id``; no batch needs the ids of the others.  The batch
+    there; no batch needs the ids of the others.  The batch
     is kept as (clean, client) facts in its own folder."""
     rows = batch.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"))
-    rows = rows.filter(F.col("clean") != "").dropDuplicates(["query_id"])
+    rows = drop_replays(rows.filter(F.col("clean") != ""))
     _write_facts(_name_client_facts(rows), root, batch_id)
 
 
@@ -68,7 +69,7 @@ def merge_query_batches(spark: SparkSession, root: str, log: DataFrame, batch: C
     folder."""
     rows = log.select("query_id", "ts", "client_id", clean_name("qname").alias("clean"),
                       batch.cast("string").alias("_batch"))
-    rows = rows.filter(F.col("clean") != "").dropDuplicates(["query_id"])
+    rows = drop_replays(rows.filter(F.col("clean") != ""))
     _write_batches(_name_client_facts(rows, "_batch"), root)
 
 

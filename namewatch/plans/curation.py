@@ -83,12 +83,11 @@ def balanced_sample(spark: SparkSession, data_dir: str, n: int | None = None, se
     number of draws when ``n`` is not set; the ranking reads the rows once
     more."""
     rows = training_rows(spark, data_dir).select("file_name", "line_no", "label_id")
-    ranked = sampling.rank_within_class(rows, ["file_name", "line_no"])
     counts_rows = sampling.class_counts(rows).collect()  # five rows
+    n_rows = sum(r["n"] for r in counts_rows)
+    ranked = sampling.rank_within_class(rows, ["file_name", "line_no"], n_rows)
     counts = spark.createDataFrame([(r["label_id"], r["n"]) for r in counts_rows], "label_id INT, n BIGINT")
-    if n is None:
-        n = sum(r["n"] for r in counts_rows)
-    return sampling.balanced_sample(ranked, n, seed, epoch, counts).select("step", "file_name", "line_no", "label_id")
+    return sampling.balanced_sample(ranked, n_rows if n is None else n, seed, epoch, counts).select("step", "file_name", "line_no", "label_id")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ def classified_log(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_M
     return querylog.classify_log(_log(spark, data_dir), model(spark, data_dir, model_id))
 
 
+def _threat_names(spark: SparkSession, data_dir: str, model_id: str, scored_dir: str | None) -> DataFrame:
+    if scored_dir:
+        return querylog.threat_name_stats(classified_log(spark, data_dir, model_id, scored_dir))
+    return querylog.threat_name_stats(querylog.delivered_queries(_log(spark, data_dir)), model(spark, data_dir, model_id))
+
+
 def classify_query_log(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
                        out_dir: str | None = None) -> DataFrame:
     """Classify every delivered query once and write the scored log
@@ -64,12 +70,12 @@ def client_threat_summary(spark: SparkSession, data_dir: str, model_id: str = DE
 
 def top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 20,
                      scored_dir: str | None = None) -> DataFrame:
-    return querylog.top_threat_names(classified_log(spark, data_dir, model_id, scored_dir), k)
+    return querylog.top_threat_names(_threat_names(spark, data_dir, model_id, scored_dir), k)
 
 
 def threat_first_seen(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL,
                       scored_dir: str | None = None) -> DataFrame:
-    return querylog.threat_name_stats(classified_log(spark, data_dir, model_id, scored_dir)).select(
+    return _threat_names(spark, data_dir, model_id, scored_dir).select(
         "clean", "prediction", "first_ts", "last_ts", "n", "clients", "first_client")
 
 

@@ -221,45 +221,15 @@ def test_reports_from_written_log(spark, odd_dir, tmp_path):
     assert stored == direct
 
 
-def test_frequent_items_bounds(spark):
-    """Frequent-item summaries against exact counts on made-up skewed
-    values over many partitions: one value holds a third of the rows, many
-    values are unique, and NULLs are ignored."""
-    import collections
-    import math
-
-    import numpy as np
-
-    from namewatch.operators.querylog import frequent_items
-
-    rng = np.random.default_rng(7)
-    values = (["hot.example"] * 4000 + [f"warm{i}.example" for i in rng.integers(0, 30, 3000)]
-              + [f"cold{i}.example" for i in range(5000)] + [None] * 300)
-    rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "clean STRING").repartition(16)
-    truth = collections.Counter(v for v in values if v is not None)
-    total = sum(truth.values())
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    cases = []
-    try:
-        # small batches make each task reduce its counters many times
-        for batch_rows in ("50", before):
-            spark.conf.set(key, batch_rows)
-            for max_error in (0.005, 0.02):
-                cases.append((max_error, {r["item"]: r["n"]
-                                          for r in frequent_items(df, "clean", max_error).collect()}))
-    finally:
-        spark.conf.set(key, before)
-    for max_error, got in cases:
-        assert got.pop(None) == total
-        bound = max_error * total
-        for item, n in got.items():
-            assert truth[item] - bound <= n <= truth[item]
-        for item, n in truth.items():
-            if item not in got:
-                assert n <= bound
-        assert len(got) <= 16 * math.ceil(1 / max_error)
+def test_heavy_threat_names_among_many_unique_ones(spark):
+    """Made-up names over many partitions, with far more distinct ones than the
+    sketch tracks: one holds a third of the rows, most are unique, some are NULL."""
+    names = (["hot.example"] * 20_000 + [f"warm{i % 30}.example" for i in range(21_000)]
+             + [f"cold{i}.example" for i in range(20_000)] + [None] * 300)
+    df = spark.createDataFrame([(x, 4) for x in names], "clean STRING, prediction INT").repartition(16)
+    got = {r["clean"]: r["n"] for r in querylog_ops.heavy_threat_names(df, max_tracked=3000).collect()}
+    assert set(got) == {"hot.example", *[f"warm{i}.example" for i in range(30)]}
+    assert all(abs(n - (20_000 if x == "hot.example" else 700)) <= 4 / 3000 * 61_000 for x, n in got.items())
 
 
 def test_heavy_threat_names_caps_at_k(spark):
