@@ -1,10 +1,11 @@
 """Scoring toxicity by weak supervision.
 
-Many voters look at each document: lists of insults, lists of word beginnings
-that labelled toxic documents share, and patterns such as shouting.  A
-generative model of their votes on all documents estimates how accurate each
-voter is and which ones repeat each other, and gives each document a probable
-label.  A linear classifier over word beginnings is trained on those.
+Many voters look at each document: lists of insults, models of the word
+beginnings that labelled toxic documents use more often, and patterns such as
+shouting.  A generative model of their votes on all documents estimates how
+accurate each voter is and which ones repeat each other, and gives each document
+a probable label.  A linear classifier over how often every word beginning
+occurs in a document is trained on those.
 """
 
 from __future__ import annotations
@@ -29,104 +30,179 @@ LEXICONS = {
 """Common English words of abuse."""
 
 STEM_LENGTHS = (4, 5, 6)
-N_LEARNED_LISTS = 6
-VOTERS = [*LEXICONS, *[f"learned_{i}" for i in range(N_LEARNED_LISTS)], "shouting", "nothing_found"]
+VOTERS = [*LEXICONS, *[f"stems_of_{n}" for n in STEM_LENGTHS], "shouting", "nothing_found"]
 TOXIC, CLEAN = 1, -1
 
+HASH_BITS = 18
+N_STEMS = 4 << HASH_BITS
+"""Places in a table of stems; the last two bits of a place tell the stem's length."""
 
-def _stems(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of the first four, five and six bytes of the words of each text,
-    and how many words end in two exclamation marks."""
+
+def _word_stems(words: str) -> list[int]:
+    """The longest stem of each word in a list."""
+    return [int(max(((n, w.word_hashes(np.frombuffer(x.encode(), np.uint8), np.array([0]), np.array([n]))[0])
+                     for n in STEM_LENGTHS if len(x) >= n))[1]) for x in words.split()]
+
+
+_LISTED = sorted((stem, i) for i, words in enumerate(LEXICONS.values()) for stem in set(_word_stems(words)))
+LISTED_STEMS = np.array([stem for stem, _ in _LISTED], dtype=np.uint64)
+LIST_OF_STEM = np.array([i for _, i in _LISTED])
+
+
+@dataclass
+class Stems:
+    """The first four, five and six bytes of the words of some texts.
+
+    ``places`` and ``shares`` hold each text's distinct stems and the square
+    roots of how often they occur, as a vector of length 1; those of text i start
+    at ``firsts[i]``.  ``listed`` tells which of the listed words each text has,
+    ``loud`` how many of its words end in two exclamation marks.
+    """
+
+    firsts: np.ndarray
+    places: np.ndarray
+    shares: np.ndarray
+    listed: np.ndarray
+    loud: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.firsts) - 1, dtype=np.int32), np.diff(self.firsts))
+
+
+def stems_of(texts: pa.Array) -> Stems:
     data, offsets = w.text_buffers(texts)
     starts, ends, firsts = w.word_spans(data, offsets)
-    parts, owners = [], []
     owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
-    for length in STEM_LENGTHS:
+    listed = np.zeros((len(texts), len(LISTED_STEMS)), bool)
+    keys = []
+    for k, length in enumerate(STEM_LENGTHS):
         long = np.flatnonzero(ends - starts >= length)
-        parts.append(w.word_hashes(data, starts[long], starts[long] + length))
-        owners.append(owner[long])
-    hashes, owners = np.concatenate(parts), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    borders = np.searchsorted(owners[order], np.arange(len(texts) + 1))
-    hashes = hashes[order]
+        hashes = w.word_hashes(data, starts[long], starts[long] + length)
+        at = np.minimum(np.searchsorted(LISTED_STEMS, hashes), len(LISTED_STEMS) - 1)
+        known = LISTED_STEMS[at] == hashes
+        listed[owner[long[known]], at[known]] = True
+        keys.append(owner[long] * N_STEMS + (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64) * 4 + k)
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    owners = keys // N_STEMS
+    shares = np.sqrt(counts / np.maximum(np.bincount(owners, weights=counts, minlength=len(texts)), 1)[owners])
     loud = ends - starts > 2
     loud[loud] = (data[ends[loud] - 1] == ord("!")) & (data[ends[loud] - 2] == ord("!"))
-    return [np.unique(hashes[a:b]) for a, b in zip(borders[:-1], borders[1:])], np.bincount(
-        owner[loud], minlength=len(texts))
+    return Stems(np.searchsorted(owners, np.arange(len(texts) + 1)), (keys % N_STEMS).astype(np.int32),
+                 shares.astype(np.float32), listed, np.bincount(owner[loud], minlength=len(texts)))
 
 
-def _word_stems(words: str) -> list[int]:
-    """The longest stem of each word in a list."""
-    return [int(max(((n, w.word_hashes(np.frombuffer(x.encode(), np.uint8), np.array([0]), np.array([n]))[0])
-                     for n in STEM_LENGTHS if len(x) >= n))[1]) for x in words.split()]
+def _sums(to: np.ndarray, x: np.ndarray, values: np.ndarray, at: np.ndarray, size: int, block: int = 1 << 19) -> np.ndarray:
+    """The sum of ``x * values[at]`` for each place in ``to``, in blocks that need little memory."""
+    out = np.zeros(size)
+    for a in range(0, len(x), block):
+        b = a + block
+        out += np.bincount(to[a:b], weights=x[a:b] * values[at[a:b]], minlength=size)
+    return out
 
 
-def learned_stems(sample: DataFrame, least_gain: float = 10.0, least_lift: float = 60.0) -> tuple[np.ndarray, set[int]]:
-    """Stems at least ``least_lift`` times as common in documents labelled 1 as
-    in the others, and those of the general lists that are not even twice as common.
+def fit_linear(owners: np.ndarray, places: np.ndarray, shares: np.ndarray, target: np.ndarray,
+               rounds: int = 50) -> tuple[np.ndarray, float]:
+    """Logistic regression on how often a document has each stem; soft targets.
 
-    ``least_gain`` is the least log-likelihood ratio against chance; at 10 about
-    one stem in 20,000 passes by chance.
+    Each stem is first scaled by the logarithm of how much more toxic documents
+    use it than others, so that a few examples are enough to tell the stems that matter.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in w.slices(batch.column(0)):
-                stems, _ = _stems(batch.column(0).slice(a, b - a))
-                labels = batch.column(1).slice(a, b - a).to_numpy(zero_copy_only=False)
-                for label in (0, 1):
-                    own = [x for x, y in zip(stems, labels) if y == label]
-                    if own:
-                        names, counts = np.unique(np.concatenate(own), return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(names.view(np.int64)), pa.array(np.full(len(names), label, np.int32)),
-                             pa.array(counts.astype(np.int64))], ["stem", "label", "n"])
-
-    totals = dict(sample.groupBy("label").count().collect())
-    counts = map_batches(sample.select("text", "label"), run, "stem long, label int, n long")
-    toxic = F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("n"))), F.lit(0))
-    clean = F.coalesce(F.sum(F.when(F.col("label") == 0, F.col("n"))), F.lit(0))
-    lift = F.col("toxic") / totals.get(1, 1) / ((F.col("clean") + 0.1) / totals.get(0, 1))
-    general = np.array([x for words in LEXICONS.values() for x in _word_stems(words)], dtype=np.uint64).view(np.int64)
-    share = totals.get(1, 1) / (totals.get(0, 1) + totals.get(1, 1))
-    n = F.col("toxic") + F.col("clean")
-    gain = (F.col("toxic") * F.log(F.greatest(F.col("toxic"), F.lit(1)) / n / share)
-            + F.col("clean") * F.log(F.greatest(F.col("clean"), F.lit(1)) / n / (1 - share)))
-    learned = (gain >= least_gain) & (lift >= least_lift)
-    refuted = (F.col("clean") >= 4) & (lift < 2) & F.col("stem").isin(general.tolist())
-    found = (counts.groupBy("stem").agg(toxic.alias("toxic"), clean.alias("clean"))
-             .where(learned | refuted).select("stem", learned.alias("learned")).toPandas())
-    stems, keep = found["stem"].to_numpy(dtype=np.int64).view(np.uint64), found["learned"].to_numpy(dtype=bool)
-    return np.sort(stems[keep]), {int(x) for x in stems[~keep]}
+    n, n_toxic = len(target), target.sum()
+    if not 0 < n_toxic < n:
+        return np.zeros(N_STEMS, np.float32), 4.0 if n and n_toxic else -4.0
+    in_toxic = _sums(places, shares, target, owners, N_STEMS)
+    in_clean = _sums(places, shares, 1 - target, owners, N_STEMS)
+    scale = np.log((in_toxic / n_toxic + 1 / n) / (in_clean / (n - n_toxic) + 1 / n)).astype(np.float32)
+    x = shares * scale[places]
+    size = np.float32(np.sqrt((x @ x) / n) + 1e-12)
+    x /= size
+    scale /= size
+
+    # The rarer class counts more, though not as much as the other in all.
+    weight = 1 + target * (np.sqrt(max((n - n_toxic) / n_toxic, 1)) - 1)
+    ahead = np.random.default_rng(0).random(N_STEMS)
+    for _ in range(8):  # the largest curvature, which bounds the step
+        ahead /= np.linalg.norm(ahead) + 1e-12
+        value = _sums(owners, x, ahead, places, n) * weight
+        ahead = _sums(places, x, value, owners, N_STEMS)
+    step = 1 / (0.25 * (1.1 * np.linalg.norm(ahead) + weight.sum()) + 0.01)
+    weights, bias, ahead, bias_ahead, pace = np.zeros(N_STEMS), -2.0, np.zeros(N_STEMS), -2.0, 1.0
+    for _ in range(rounds):
+        value = _sums(owners, x, ahead, places, n) + bias_ahead
+        error = (1 / (1 + np.exp(-np.clip(value, -30, 30))) - target) * weight
+        slope = _sums(places, x, error, owners, N_STEMS) + 0.01 * ahead
+        last, last_bias, last_pace = weights, bias, pace
+        weights, bias, pace = ahead - step * slope, bias_ahead - step * error.sum(), (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        ahead = weights + (last_pace - 1) / pace * (weights - last)
+        bias_ahead = bias + (last_pace - 1) / pace * (bias - last_bias)
+    return (weights * scale).astype(np.float32), float(bias)
 
 
 @dataclass
 class Voters:
-    """All known stems, sorted, and the list that each is in."""
-
-    stems: np.ndarray
-    lists: np.ndarray
-
-    def known(self, stems: np.ndarray) -> np.ndarray:
-        """Places of the known stems of one document."""
-        if not len(self.stems):
-            return np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.stems, stems), len(self.stems) - 1)
-        return at[self.stems[at] == stems]
-
-    def votes(self, found: np.ndarray, n_loud: int) -> np.ndarray:
-        out = np.zeros(len(VOTERS), np.int8)
-        out[self.lists[found]] = TOXIC
-        out[-2] = TOXIC if n_loud >= 5 else 0
-        out[-1] = 0 if len(found) else CLEAN
+    """The listed words that count, and a linear model for each stem length."""
+
+    trusted: np.ndarray
+    weights: np.ndarray | None
+    biases: np.ndarray
+
+    def votes(self, stems: Stems) -> np.ndarray:
+        """A row per text and a column per voter."""
+        n, n_models = len(stems.loud), len(STEM_LENGTHS)
+        out = np.zeros((n, len(VOTERS)), np.int8)
+        for i in range(len(LEXICONS)):
+            out[:, i] = TOXIC * stems.listed[:, self.trusted & (LIST_OF_STEM == i)].any(axis=1)
+        if self.weights is not None:
+            value = np.bincount(stems.owners.astype(np.int64) * n_models + stems.places % 4, minlength=n * n_models,
+                                weights=stems.shares * self.weights[stems.places]).reshape(n, n_models) + self.biases
+            out[:, len(LEXICONS): -2] = np.where(value >= 0, TOXIC, CLEAN)
+        out[:, -2] = TOXIC * (stems.loud >= 5)
+        out[:, -1] = CLEAN * ~(out[:, :-2] == TOXIC).any(axis=1)
         return out
 
 
-def make_voters(learned: np.ndarray, refuted: set[int]) -> Voters:
-    lists = {int(s): int(s) % N_LEARNED_LISTS + len(LEXICONS) for s in learned}
-    for i, words in enumerate(LEXICONS.values()):
-        lists |= {s: i for s in _word_stems(words) if s not in refuted}
-    stems = np.array(sorted(lists), dtype=np.uint64)
-    return Voters(stems, np.array([lists[int(s)] for s in stems], dtype=np.int64))
+def _collected(sample: DataFrame) -> tuple[Stems, np.ndarray]:
+    """Stems and labels of a bounded table of ``text`` and ``label``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in w.slices(batch.column(0)):
+                stems = stems_of(batch.column(0).slice(a, b - a))
+                cut = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(stems.firsts[:-1], stems.firsts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1).slice(a, b - a), cut(stems.places), cut(stems.shares),
+                     pa.array([x.tobytes() for x in stems.listed], pa.binary()), pa.array(stems.loud.astype(np.int64))],
+                    ["label", "places", "shares", "listed", "loud"])
+
+    rows = map_batches(sample.select("text", "label"), run,
+                       "label int, places binary, shares binary, listed binary, loud long").toPandas()
+    # Sorted, so that the same rows give the same model in whatever order they arrive.
+    rows = rows.iloc[sorted(range(len(rows)), key=lambda i: (rows["label"][i], bytes(rows["places"][i]), bytes(rows["shares"][i])))]
+    joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
+    firsts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in rows["places"]])]).astype(np.int64)
+    return Stems(firsts, joined("places", np.int32), joined("shares", np.float32),
+                 joined("listed", bool).reshape(-1, len(LISTED_STEMS)), rows["loud"].to_numpy()), rows["label"].to_numpy(float)
+
+
+def learned_voters(sample: DataFrame) -> Voters:
+    """Voters that learn from a bounded table of ``text`` and ``label``.
+
+    Listed words that at least four clean documents have, and that are not even
+    twice as common in toxic ones, do not count.
+    """
+    stems, labels = _collected(sample)
+    toxic, clean = stems.listed[labels == 1], stems.listed[labels == 0]
+    lift = toxic.sum(axis=0) / max(len(toxic), 1) / ((clean.sum(axis=0) + 0.1) / max(len(clean), 1))
+    trusted = (clean.sum(axis=0) < 4) | (lift >= 2)
+    if not len(toxic) or not len(clean):
+        return Voters(trusted, None, np.zeros(len(STEM_LENGTHS)))
+    weights, biases, owners = np.zeros(N_STEMS, np.float32), [], stems.owners
+    for k in range(len(STEM_LENGTHS)):
+        own = stems.places % 4 == k
+        part, bias = fit_linear(owners[own], stems.places[own], stems.shares[own], labels)
+        weights += part
+        biases.append(bias)
+    return Voters(trusted, weights, np.array(biases))
 
 
 def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -156,70 +232,57 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.nda
     return chance
 
 
-def fit_linear(rows: list[np.ndarray], target: np.ndarray, weight: np.ndarray, n_stems: int,
-               rounds: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression on which stems a document has; soft targets."""
-    owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-    stems = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-    weights, bias = np.zeros(n_stems), -2.0
-    seen = np.bincount(stems, weights=weight[owner], minlength=n_stems) + 1
-    total = max(weight.sum(), 1e-9)
-    for _ in range(rounds):
-        value = bias + np.bincount(owner, weights=weights[stems], minlength=len(rows))
-        error = (1 / (1 + np.exp(-np.clip(value, -30, 30))) - target) * weight
-        weights -= 2.0 * (np.bincount(stems, weights=error[owner], minlength=n_stems) + 0.002 * weights) / seen
-        bias -= 2.0 * error.sum() / total
-    return weights, bias
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, label: str = "toxic",
                    per_class: int = 5_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The chance that each document is toxic.
 
-    Word lists are learned from at most ``per_class`` documents of each class
-    among the labels for which ``learnable`` holds; voters' accuracies come from the
-    votes on all documents.  Returns one row per input row: the id and
-    ``score`` from 0 to 1.
+    Voters learn from at most ``per_class`` documents of each class among the
+    labels for which ``learnable`` holds; their accuracies come from the votes on
+    all documents.  The classifier learns from at most twice as many documents of
+    each probable class.  Returns one row per input row: the id and ``score`` from 0 to 1.
 
-    A null or empty text scores as one in which no voter finds anything.
+    A null or empty text scores as one whose words say nothing either way.
     Without labels only the general word lists and patterns vote.  Repeated
     rows score alike; an empty table gives an empty result.  Other columns are
     not returned, so their names cannot clash.
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, label, learnable, per_class, id_column, text_column)
-    sample = written(without_near_copies(sample), "toxic-sample")
-    voters = make_voters(*learned_stems(sample))
-    shared = spark.sparkContext.broadcast(voters)
+    voters = spark.sparkContext.broadcast(learned_voters(written(without_near_copies(sample), "toxic-sample")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in w.slices(batch.column(1)):
-                stems, loud = _stems(batch.column(1).slice(a, b - a))
-                found = [shared.value.known(x) for x in stems]
-                votes = [shared.value.votes(x, n).tobytes() for x, n in zip(found, loud)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a), pa.array(votes, pa.binary()),
-                    pa.array([x.tolist() for x in found], pa.list_(pa.int32()))], ["id", "votes", "found"])
+                votes = voters.value.votes(stems_of(batch.column(1).slice(a, b - a)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(
+                    [x.tobytes() for x in votes], pa.binary())], ["id", "votes"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    rows = written(map_batches(texts, run, f"id {id_type}, votes binary, found array<int>"), "toxic-votes")
+    rows = written(map_batches(texts, vote, f"id {id_type}, votes binary"), "toxic-votes")
 
-    # At most 2^voters patterns, however many documents there are.
+    # At most 3^voters patterns, however many documents there are.
     patterns = rows.groupBy("votes").count().orderBy("votes").collect()
     votes = np.array([np.frombuffer(p.votes, np.int8) for p in patterns]).reshape(-1, len(VOTERS))
-    chance = dict(zip([bytes(p.votes) for p in patterns], fit_votes(votes, np.array([p["count"] for p in patterns], float))))
-
-    train = []
-    for toxic in (True, False):
-        kinds = [v for v, p in chance.items() if (p >= 0.5) == toxic]
-        part = rows.where(F.col("votes").isin(kinds)) if kinds else rows.limit(0)
-        train.append(part.select("votes", "found").orderBy(F.xxhash64("id"), "id").limit(2 * per_class).collect())
-    target = np.array([chance[bytes(r.votes)] for part in train for r in part])
-    weight = np.concatenate([np.full(len(part), 1 / max(len(part), 1)) for part in train]) * per_class
-    weights, bias = fit_linear([np.array(r.found, dtype=np.int64) for part in train for r in part], target, weight,
-                               len(voters.stems))
-    table = F.array(*[F.lit(float(x)) for x in weights])
-    value = F.aggregate("found", F.lit(float(bias)), lambda total, i: total + F.get(table, i))
-    return rows.select(F.col("id").alias(id_column), (1 / (1 + F.exp(-value))).alias("score"))
+    chance = fit_votes(votes, np.array([p["count"] for p in patterns], float))
+
+    # The label of a training row is the number of its vote pattern.
+    numbered = spark.createDataFrame([(bytes(p.votes), i, bool(chance[i] >= 0.5)) for i, p in enumerate(patterns)],
+                                     "votes binary, label int, toxic boolean")
+    rows = rows.join(F.broadcast(numbered), "votes")
+    parts = [rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(2 * per_class) for toxic in (True, False)]
+    chosen = parts[0].union(parts[1]).select("id", "label").dropDuplicates(["id"])
+    stems, pattern = _collected(without_near_copies(texts.join(F.broadcast(chosen), "id").select("text", "label")))
+    model = spark.sparkContext.broadcast(
+        fit_linear(stems.owners, stems.places, stems.shares, chance[pattern.astype(int)]))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, bias = model.value
+        for batch in batches:
+            for a, b in w.slices(batch.column(1)):
+                stems = stems_of(batch.column(1).slice(a, b - a))
+                value = np.bincount(stems.owners, weights=stems.shares * weights[stems.places], minlength=b - a) + bias
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(
+                    1 / (1 + np.exp(-np.clip(value, -30, 30))), pa.float64())], ["id", "score"])
+
+    return map_batches(texts, score, f"id {id_type}, score double").select(F.col("id").alias(id_column), "score")

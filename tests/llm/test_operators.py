@@ -179,3 +179,15 @@ def test_held_out_accuracy(spark, mid_dir, docs, score, label, least):
     odd = score(docs, labels.limit(0), learnable).collect()
     assert len(odd) == docs.count() and all(0 <= r.score <= 1 for r in odd)
     assert score(docs.limit(0), labels, learnable).count() == 0
+
+
+def test_toxic_texts_are_found_in_each_language(spark, mid_dir):
+    """Few toxic texts beyond English have a word of their own; they use some words more often."""
+    folder = os.path.join(os.path.dirname(mid_dir), "sf0.1")
+    table, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    learnable = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    found = (score_toxicity(table, labels, learnable).join(labels.where(~learnable), "doc_id")
+             .join(table.select("doc_id", "lang"), "doc_id").withColumn("hit", (F.col("score") >= 0.5).cast("int")))
+    recall = dict(found.where("toxic = 1").groupBy("lang").agg(F.avg("hit")).collect())
+    assert set(recall) == {"de", "en", "es", "fr"} and min(recall.values()) >= 0.8
+    assert found.where("toxic = 0").agg(F.avg("hit")).first()[0] <= 0.02
