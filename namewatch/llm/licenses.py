@@ -1,10 +1,12 @@
 """Finding licence notices in documents by set similarity.
 
-A text block is a line.  A notice is found where a block holds at least four
-fifths of the distinct words of one of its templates.  The join is exact: the
-templates' words are ordered from the rarest to the most frequent over all
-blocks, and a block that holds enough of a template must hold one of its
-first few, rare words; only such blocks are compared in full.
+A text block is a line, or any run of words a quarter longer than a template,
+as notices often wrap over several lines.  A notice is found where a block holds
+at least four fifths of the distinct words of one of its templates.  The join is
+exact: the templates' words are ordered from the rarest to the most frequent over
+all blocks, and a block that holds enough of a template must hold one of its
+first few, rare words; only such blocks are compared in full.  Runs of words are
+looked at only in documents that hold enough of a template as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.llm.tables import written
+from namewatch.llm.tables import broadcast_small, written
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -65,17 +67,19 @@ def matching_templates(blocks: DataFrame, templates: list[tuple[str, str]], leas
     """Blocks joined with the templates they hold.
 
     ``blocks`` has ``id`` and ``found``, the template words in the block, each
-    once.  Returns ``id``, ``label`` and ``share``.
+    once.  Returns ``id``, ``label``, ``share``, and the template's distinct
+    ``words``, how many are ``needed``, and its ``length`` in words.
     """
-    sets = [(label, list(dict.fromkeys(_words(text)))) for label, text in templates]
+    sets = [(label, list(dict.fromkeys(_words(text))), len(_words(text))) for label, text in templates]
     counts = {w: n for w, n in blocks.select(F.explode("found").alias("w")).groupBy("w").count().collect()}
     prefixes = []
-    for label, words in sets:
+    for label, words, length in sets:
         words = sorted(words, key=lambda w: (counts.get(w, 0), w))
         needed = math.ceil(least_share * len(words) - 1e-9)
         # With its first template word at place i, a block can hold no more than those from i on.
         prefixes += [F.struct(F.lit(w).alias("word"), F.lit(i).alias("place"), F.lit(needed).alias("needed"),
-                              F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"))
+                              F.lit(label).alias("label"), F.lit(length).alias("length"),
+                              F.array(*map(F.lit, words)).alias("words"))
                      for i, w in enumerate(words[: len(words) - needed + 1])]
     rare = blocks.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
     posted = blocks.select("id", "found", F.explode("found").alias("word"))
@@ -83,7 +87,20 @@ def matching_templates(blocks: DataFrame, templates: list[tuple[str, str]], leas
     return (posted.join(F.broadcast(rare), "word")
             .where((F.size("found") >= F.col("needed")) & (F.size("words") - F.col("place") >= F.col("needed")))
             .where(overlap >= F.col("needed"))
-            .select("id", "label", (overlap / F.size("words")).alias("share")))
+            .select("id", "label", (overlap / F.size("words")).alias("share"), "words", "needed", "length"))
+
+
+def _most_in_a_run(words: Column, wanted: Column, length: Column) -> Column:
+    """The most distinct ``wanted`` words in any run of ``length`` words."""
+    spots = F.filter(F.transform(words, lambda x, i: F.struct(x.alias("word"), i.alias("at"))),
+                     lambda x: F.array_contains(wanted, x["word"]))
+
+    def in_run(all_spots: Column, first: Column, i: Column) -> Column:
+        near = F.filter(F.slice(all_spots, i + 1, length), lambda x: x["at"] < first["at"] + length)
+        return F.size(F.array_distinct(F.transform(near, lambda x: x["word"])))
+
+    # The outer array of one keeps the spots from being found again for each run.
+    return F.transform(F.array(spots), lambda s: F.array_max(F.transform(s, lambda x, i: in_run(s, x, i))))[0]
 
 
 def license_notices(docs: DataFrame, least_share: float = 0.8, id_column: str = "doc_id",
@@ -95,7 +112,7 @@ def license_notices(docs: DataFrame, least_share: float = 0.8, id_column: str =
     such place, counted in words from 0, else null), ``base_labels`` and
     ``labels`` (those of the phrases, and with those of the templates; distinct,
     sorted, joined by commas) and ``score``, the largest share of a template's
-    words in one line, 1 where a phrase stands.
+    words in one line or run of words, 1 where a phrase stands.
 
     Only A-Z are lower-cased.  A null or empty text has no words and no
     labels.  Ids must be unique: rows with equal ids share their template labels.
@@ -105,17 +122,24 @@ def license_notices(docs: DataFrame, least_share: float = 0.8, id_column: str =
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     lowered = F.translate(F.coalesce(docs[text_column], F.lit("")), upper, upper.lower())
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, t in TEMPLATES for w in _words(t)})])
-    rows = docs.select(docs[id_column].alias("id"), F.transform(
+    texts = docs.select(docs[id_column].alias("id"), F.transform(
         F.split(lowered, "\n"), lambda x: F.array_remove(F.split(x, SEPARATORS), "")).alias("lines"))
-    rows = rows.select("id", "lines", F.flatten("lines").alias("words"))
-    rows = rows.select(
+    texts = texts.select("id", "lines", F.flatten("lines").alias("words"))
+    rows = texts.select(
         "id", F.size("words").cast("long").alias("n_words"),
         F.transform("lines", lambda x: F.array_intersect(x, vocabulary)).alias("blocks"),
         *[_places(F.col("words"), phrase.split()).alias(f"at_{i}") for i, phrase in enumerate(PHRASES)])
     rows = written(rows, "license-words")
 
     blocks = rows.select("id", F.explode("blocks").alias("found")).where(F.size("found") > 0)
-    matches = (matching_templates(blocks, TEMPLATES, least_share).groupBy("id")
+    in_lines = matching_templates(blocks, TEMPLATES, least_share).select("id", "label", "share")
+    whole = rows.select("id", F.array_distinct(F.flatten("blocks")).alias("found")).where(F.size("found") > 0)
+    likely = written(matching_templates(whole, TEMPLATES, least_share).drop("share").distinct(), "license-candidates")
+    most = _most_in_a_run(F.col("words"), F.col("wanted"), F.ceil(1.25 * F.col("length")).cast("int"))
+    in_runs = (texts.select("id", "words").join(broadcast_small(likely.withColumnRenamed("words", "wanted"), likely.count()), "id")
+               .select("id", "label", "needed", most.alias("most"), F.size("wanted").alias("size"))
+               .where(F.col("most") >= F.col("needed")).select("id", "label", (F.col("most") / F.col("size")).alias("share")))
+    matches = (in_lines.union(in_runs).groupBy("id")
                .agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     places = F.sort_array(F.concat(*[F.col(f"at_{i}") for i in range(len(PHRASES))]))
     base = F.filter(F.array(*[F.when(F.size(f"at_{i}") > 0, label) for i, label in enumerate(PHRASES.values())]),

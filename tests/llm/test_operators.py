@@ -146,6 +146,26 @@ def test_licences(spark):
     assert license_notices(docs.limit(0)).count() == 0
 
 
+def test_licence_notices_that_wrap(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+               "associated documentation files (the \"Software\"), to deal\nin the Software without restriction",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted "
+               "provided that the following conditions are met:",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+               "General Public License as published by\n# the Free Software Foundation, either version 3",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+        "apache-2": "Licensed under the Apache\nLicense, Version 2.0",
+        "cc-by-nc": "This work is licensed under a Creative Commons\nAttribution NonCommercial 4.0 International License",
+        "unlicense": "This is free and unencumbered software\nreleased into the public domain.",
+    }
+    texts = {label: "some words before\n" + text + "\nand after it" for label, text in notices.items()}
+    # The same words far apart are no notice.
+    texts[""] = ("\n" + "other " * 9).join(notices["mit"].split())
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_notices(docs).collect()} == {label: label for label in texts}
+
+
 def test_encoding_equals_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
