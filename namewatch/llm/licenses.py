@@ -37,6 +37,7 @@ TEMPLATES = [
             "provided that the following conditions are met"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),

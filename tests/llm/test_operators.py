@@ -166,6 +166,13 @@ def test_licence_notices_that_wrap(spark):
     assert {r.doc_id: r.labels for r in license_notices(docs).collect()} == {label: label for label in texts}
 
 
+def test_short_gpl_notice(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 3.", "This work is licensed under the terms below"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.labels, r.score) for r in license_notices(docs).orderBy("doc_id").collect()][0] == ("gpl", 1.0)
+    assert license_notices(docs).where("labels = ''").count() == 1
+
+
 def test_encoding_equals_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
