@@ -7,7 +7,8 @@ are partitioned by size, and each partition has its own number of MinHash
 bins, about two for each shingle of its documents: a document's sketch holds
 the smallest hash of each bin.  Items are sketched with the bins of every
 partition and meet the documents' sketches in one join; the pairs found are
-then settled by their exact shingle sets.
+then settled by their exact shingle sets.  An item of few shingles could miss
+every sketch, so these meet all shingles of the documents instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from namewatch.llm.tables import broadcast_small, written
 
 WIDTH = 5
+FEW_SHINGLES = 10
+"""Items with fewer shingles are not looked for by sketches."""
 
 
 def shingle_set(text: Column) -> Column:
@@ -65,19 +68,27 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8,
     sketches = sketches.select("id", "shingles", size_partition(F.size("shingles")).alias("part"))
     posted = sketches.select("id", "part", F.explode(bin_minima(F.col("shingles"), F.col("part"))).alias("hash"))
 
-    n_items = wanted.agg(F.sum(F.size("item_set")), F.min(F.size("item_set"))).first()
+    few = F.size("item_set") < FEW_SHINGLES
+    n_items = wanted.agg(F.sum(F.size("item_set")), F.sum(F.when(few, F.size("item_set")))).first()
     if not n_items[0]:
         return docs.select(docs[id_column], F.lit(None).cast(items.schema[item_id].dataType).alias(item_id),
                            F.lit(None).cast("double").alias("containment")).limit(0)
     # A document in partition p has at most 2^p shingles, so it can hold items up to a size.
     parts = F.explode(F.sequence(F.lit(0), F.lit(40))).alias("part")
-    queries = (wanted.select("item", "item_set", parts)
+    queries = (wanted.where(~few).select("item", "item_set", parts)
                .where(F.pow(F.lit(2.0), F.col("part")) >= least_share * F.size("item_set"))
                .select("item", "part", F.size("item_set").alias("item_size"),
                        F.explode(bin_minima(F.col("item_set"), F.col("part"))).alias("hash")))
-    found = written(posted.join(broadcast_small(queries, n_items[0] * 41), ["part", "hash"])
-                    .groupBy("id", "item").agg(F.count("*").alias("n"), F.first("item_size").alias("item_size"))
-                    .where(F.col("n") >= 0.2 * F.col("item_size")).select("id", "item"), "benchmark-candidates")
+    found = (posted.join(broadcast_small(queries, n_items[0] * 41), ["part", "hash"])
+             .groupBy("id", "item").agg(F.count("*").alias("n"), F.first("item_size").alias("item_size"))
+             .where(F.col("n") >= 0.2 * F.col("item_size")).select("id", "item"))
+    if n_items[1]:
+        short = wanted.where(few).select("item", F.size("item_set").alias("item_size"), F.explode("item_set").alias("hash"))
+        found = found.union(
+            sketches.select("id", F.explode("shingles").alias("hash")).join(broadcast_small(short, n_items[1]), "hash")
+            .groupBy("id", "item").agg(F.count("*").alias("n"), F.min("item_size").alias("item_size"))
+            .where(F.col("n") >= least_share * F.col("item_size")).select("id", "item")).distinct()
+    found = written(found, "benchmark-candidates")
     pairs = found.join(wanted, "item")
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     share = F.size(F.array_intersect(shingle_set(F.col("text")), F.col("item_set"))) / F.size("item_set")

@@ -102,6 +102,14 @@ def test_benchmark_items_inside_documents(spark, docs):
     assert benchmark_leaks(docs, table.limit(0)).count() == benchmark_leaks(_empty(docs), table).count() == 0
 
 
+def test_very_short_benchmark_items(spark, docs):
+    texts = {d: t.split() for d, t in _all(docs).items() if len(t.split()) >= 30}
+    items = [(d * 10 + n, " ".join(words[n: n + n])) for d, words in texts.items() for n in (5, 6, 8)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, table).collect()}
+    assert {(i // 10, i) for i, _ in items} <= got
+
+
 def test_near_duplicate_groups(docs):
     texts = _all(docs)
     sets = {}
