@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,12 +82,12 @@ def ship_package(spark: SparkSession) -> None:
     executor.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="namewatch-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "namewatch"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    with _SHIPPING:
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="namewatch-pkg-")
+        archive = shutil.make_archive(os.path.join(staging, "namewatch"), "zip",
+                                      root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)

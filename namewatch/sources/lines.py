@@ -7,7 +7,9 @@ from :func:`read_text_lines` or was stored as a table already.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -43,11 +45,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str], root: str | None
         "offset", F.coalesce(F.sum("n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     numbered = raw.join(blocks.select("file_path", "block_start", "first_mid", "offset"),
                         ["file_path", "block_start"])
-    if root:
-        prefix = root.rstrip("/") + "/"
-        name = F.regexp_replace(F.col("file_path"), r"^.*?" + _quote(prefix), "")
-    else:
-        name = F.col("file_path")
+    name = name_below(root, F.col("file_path")) if root else F.col("file_path")
     return numbered.select(
         name.alias("file_name"),
         (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).cast("int").alias("line_no"),
@@ -55,9 +53,15 @@ def read_text_lines(spark: SparkSession, path: str | list[str], root: str | None
     )
 
 
-def _quote(text: str) -> str:
-    import re
-    return re.escape(text.replace("file://", "").replace("file:", ""))
+def decoded(address: str | Column) -> Column:
+    """A file's path from the encoded address that Spark gives for it."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
+def name_below(root: str, address: Column) -> Column:
+    """A file's path below ``root``, from its encoded address."""
+    prefix = root.removeprefix("file://").removeprefix("file:").rstrip("/") + "/"
+    return F.regexp_replace(decoded(address), "^.*?" + re.escape(prefix), "")
 
 
 def lines_under(lines: DataFrame, *prefixes: str) -> DataFrame:

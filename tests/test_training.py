@@ -11,7 +11,7 @@ from namewatch import CLASS_NAMES
 from namewatch.operators import kernel
 from namewatch.operators import training as train_ops
 from namewatch.operators.model_table import load_model, read_model
-from namewatch.plans import curation, training
+from namewatch.plans import curation, evaluation, training
 from namewatch.plans.ingest import training_rows
 from namewatch.sources import read_table
 
@@ -91,55 +91,121 @@ def test_short_training_run(spark, small_dir, tmp_path, profile):
     assert saved.hidden_size == 8 and np.isfinite(saved.flat()).all()
 
 
-def test_training_learns_with_a_larger_step(spark, small_dir, tmp_path):
-    """With a larger learning rate the loss of a few epochs falls, which
-    shows the updates move the weights downhill."""
-    cfg = train_ops.TrainConfig(profile="full", hidden=8, max_epochs=6, patience=10, learning_rate=0.05, shards=1)
-    _, hist = training.fit_on_files(spark, small_dir, cfg, str(tmp_path / "fast"))
+def test_training_learns_with_a_larger_step(spark, mid_dir, tmp_path):
+    """With a larger learning rate the loss of a few epochs falls well below
+    chance, which shows the updates move the weights downhill."""
+    cfg = train_ops.TrainConfig(profile="full", max_epochs=9, learning_rate=0.05, shards=1)
+    _, hist = training.fit_on_files(spark, mid_dir, cfg, str(tmp_path / "fast"))
     losses = [r["mean_loss"] for r in hist.orderBy("epoch").collect()]
-    assert losses[-1] < losses[0]
+    assert losses[-1] < 0.8 * losses[0]
 
 
-def test_train_round_matches_sequential_sgd(spark):
-    """One shard is per-example SGD in step order; with several shards every
-    step is used once.  Names are made up for the test, including an empty
-    one and one longer than the 100-token limit."""
-    cfg = train_ops.TrainConfig(profile="truncated", hidden=8, shards=1)
+def _draws(spark, n):
+    """Draws of names that are made up for the test, including an empty one and
+    one longer than the 100-token limit."""
     names = ["abc.example", "", "x" * 130 + ".net", "q1-w2_e3.org", "paypa1-login.com", "a.b.c.d.e"]
-    rows = [(i, names[i % len(names)], i % 5) for i in range(40)]
-    draws = spark.createDataFrame(rows, "step BIGINT, clean STRING, label_id INT")
-    start = train_ops.init_model(cfg)
-    got, st = train_ops.train_round(draws, start, cfg, 0.01, 0, shards=1)
-    want, ws = train_ops.sgd_pass(start, [r[1] for r in rows], np.array([r[2] for r in rows]),
-                                  np.array([r[0] for r in rows]), cfg, 0.01, 0)
-    assert np.allclose(got.flat(), want.flat(), rtol=0, atol=1e-12)
-    assert st["used"] == ws["used"] and st["correct"] == ws["correct"]
-    assert abs(st["loss_sum"] - ws["loss_sum"]) < 1e-9
-    _, st3 = train_ops.train_round(draws, start, cfg, 0.01, 0, shards=3)
-    assert st3["used"] == ws["used"] == len(rows)
-
-
-def test_many_rows_do_not_raise_the_loss(spark):
-    """Several rounds of all shards keep the loss near or below chance.
-    Names are made up for the test."""
-    cfg = train_ops.TrainConfig(profile="truncated", hidden=8, draws_per_round=800)
-    names = ["shop.example", "xkqzjvwp.test", "login-bank.invalid", "aGVsbG8tdGhlcmU.t.example", "beat.test"]
-    draws = spark.createDataFrame([(i, names[i % 5], i % 5) for i in range(1600)], "step BIGINT, clean STRING, label_id INT")
-    model, losses = train_ops.init_model(cfg), []
-    for first in (0, 800):
-        part = draws.filter(f"step >= {first} and step < {first + 800}")
-        model, stats = train_ops.train_round(part, model, cfg, 0.001, 0, shards=cfg.shards)
-        losses.append(stats["loss_sum"] / stats["used"])
-    assert losses[1] < losses[0]
+    return spark.createDataFrame([(i, names[i % len(names)], i % 5) for i in range(n)], "step BIGINT, clean STRING, label_id INT")
+
+
+def _direct_round(start, rows, cfg, rate):
+    """The same steps by the batch gradients of the kernel."""
+    tokens, lengths = kernel.encode_strings(pa.array([r["clean"] for r in rows]))
+    labels, steps = (np.array([r[c] for r in rows]) for c in ("label_id", "step"))
+    keep = kernel.dropout_keep(cfg.seed, 0, steps, cfg.hidden, cfg.dropout)
+    m, losses = start.copy(), []
+    for i in range(0, len(rows), cfg.batch_size):
+        at = slice(i, i + cfg.batch_size)
+        w = kernel.Weights(m.W, m.b, m.Wy, m.by, cell_clip=cfg.cell_clip)
+        g = kernel.example_gradients(tokens[at], lengths[at], labels[at], w, cfg.profile, keep[at], cfg.truncate, cfg.clip)
+        for part, gradient in ((m.W, g["W"]), (m.b, g["b"]), (m.Wy, g["Wy"]), (m.by, g["by"])):
+            part -= rate * gradient
+        losses.append(g["loss"])
+    return m, np.concatenate(losses)
+
+
+@pytest.mark.parametrize("profile", ["truncated", "full"])
+def test_shards_are_averaged(spark, profile):
+    cfg = train_ops.TrainConfig(profile=profile, hidden=8, batch_size=4)
+    start, draws = train_ops.init_model(cfg), _draws(spark, 40)
+    rows = draws.collect()
+    one, stats = train_ops.train_round(draws, start, cfg, 0.1, 0, shards=1, block=40)
+    want, losses = _direct_round(start, rows, cfg, 0.1)
+    assert np.allclose(one.flat(), want.flat(), atol=1e-5)
+    assert stats["used"] == 40 and abs(stats["loss_sum"] - losses.sum()) < 1e-3
+    three, stats = train_ops.train_round(draws, start, cfg, 0.1, 0, shards=3, block=16)
+    parts = [_direct_round(start, rows[i:i + 16], cfg, 0.1)[0].flat() for i in (0, 16, 32)]
+    assert np.allclose(three.flat(), np.average(parts, axis=0, weights=[16, 16, 8]), atol=1e-5) and stats["used"] == 40
+
+
+def test_share_out():
+    cfg = train_ops.TrainConfig(learning_rate=0.05)
+    assert train_ops.share_out(470, cfg) == (1, 470)
+    assert train_ops.share_out(4_700, cfg) == (11, 428)
+    shards, block = train_ops.share_out(10**9, cfg)
+    assert shards == train_ops.MAX_SHARDS and block == cfg.draws_per_shard
+
+
+def test_eight_shards_learn_as_one(spark, mid_dir, tmp_path):
+    """Eight shards of a training set ten times as large do as well as one on the small set."""
+    cfg = train_ops.TrainConfig(profile="full", max_epochs=10, learning_rate=0.05, shards=8)
+    large = mid_dir.replace("sf0.01", "sf0.1")
+    base, _ = training.fit_on_files(spark, large, cfg, str(tmp_path / "eight"))
+    assert evaluation.accuracy(spark, large, f"{base}/model").first()["ratio"] > 0.5
+
+
+def test_weights_and_soft_targets():
+    """A weight multiplies the gradient, and a soft target is what a mix of labels gives."""
+    cfg = train_ops.TrainConfig(profile="full", hidden=6, clip=1e9, dropout=0)
+    start, names, steps = train_ops.init_model(cfg), pa.array(["abc.example"]), np.arange(1)
+    moved = lambda target, weight=1.0: train_ops.sgd_pass(
+        start, names, np.array([target]), steps, cfg, 0.1, 0, np.array([weight]))[0].flat() - start.flat()
+    first, second = moved([1.0, 0, 0, 0, 0]), moved([0, 1.0, 0, 0, 0])
+    assert np.allclose(moved([1.0, 0, 0, 0, 0], 3.0), 3 * first, atol=1e-6)
+    assert np.allclose(moved([0.25, 0.75, 0, 0, 0]), 0.25 * first + 0.75 * second, atol=1e-6)
+
+
+def _plain_gradient(m, tokens, label, keep, truncate, clip):
+    """Gradient of one name in the truncated profile, step by step."""
+    H, steps, h, c = m.hidden_size, [], np.zeros(m.hidden_size), np.zeros(m.hidden_size)
+    for token in tokens:
+        x = np.concatenate([np.eye(40)[token], h])
+        z = m.W @ x + m.b
+        f, i, o = (1 / (1 + np.exp(-z[k * H:(k + 1) * H])) for k in range(3))
+        g, before = np.tanh(z[3 * H:]), c
+        c = f * before + i * g
+        h = o * np.tanh(c)
+        steps.append((x, f, i, o, g, before, c))
+    logits = m.Wy @ (h * keep) + m.by
+    error = np.exp(logits) / np.exp(logits).sum() - np.eye(5)[label]
+    at_h = np.clip(np.clip(m.Wy.T @ error, -clip, clip) * keep, -clip, clip)
+    at_c, gW, gb = np.zeros(H), np.zeros_like(m.W), np.zeros_like(m.b)
+    for x, f, i, o, g, before, c in steps[::-1][:truncate]:
+        at_c = at_c + at_h * o * (1 - np.tanh(c) ** 2)
+        at_z = np.concatenate([at_c * before * f * (1 - f), at_c * g * i * (1 - i),
+                               at_h * np.tanh(c) * o * (1 - o), at_c * i * (1 - g ** 2)])
+        gW, gb, at_h, at_c = gW + np.outer(at_z, x), gb + at_z, at_z @ m.W[:, 40:], at_c * f
+    n = min(truncate, len(tokens))
+    norm = np.sqrt((gW ** 2).sum() + (gb ** 2).sum()) / n
+    scale = min(1, clip / norm) / n
+    return gW * scale, gb * scale, np.clip(np.outer(error, h * keep), -clip, clip), np.clip(error, -clip, clip)
+
+
+@pytest.mark.parametrize("truncate,clip,dropout", [(1000, 1e9, 0), (3, 1e9, 0), (1000, 0.02, 0), (1000, 1e9, 0.5), (3, 0.02, 0.5)],
+                         ids=["plain", "truncation", "clipping", "dropout", "all"])
+def test_truncated_gradients(truncate, clip, dropout):
+    m = train_ops.init_model(train_ops.TrainConfig(hidden=6))
+    tokens, lengths = kernel.encode_strings(pa.array(["abc.example", "q1-w2.test"]))  # made-up names
+    keep = np.ones((2, 6)) if not dropout else kernel.dropout_keep(5, 0, np.arange(2), 6, dropout)
+    got = kernel.example_gradients(tokens, lengths, np.array([1, 3]), kernel.Weights(m.W, m.b, m.Wy, m.by), "truncated",
+                                   keep, truncate, clip)
+    parts = [_plain_gradient(m, tokens[k, :lengths[k]], label, keep[k], truncate, clip) for k, label in enumerate((1, 3))]
+    for name, *values in zip(("W", "b", "Wy", "by"), *parts):
+        assert np.allclose(got[name], sum(values), atol=1e-12)
 
 
 def test_gradients_match_finite_differences():
     """Without clipping, clamping, truncation or dropout, the full profile's
     gradient is the slope of the loss.  The names are made up."""
-    import pyarrow as pa
-
-    from namewatch.operators import kernel
-
     model = train_ops.init_model(train_ops.TrainConfig(profile="full", hidden=6))
     tokens, lengths = kernel.encode_strings(pa.array(["abc.example", "q1-w2.test"]))
     labels = np.array([1, 3])
@@ -161,7 +227,7 @@ def test_gradients_match_finite_differences():
 
 
 def test_trained_model_scores_in_the_normal_jobs(spark, small_dir, tmp_path):
-    from namewatch.plans import evaluation, scoring
+    from namewatch.plans import scoring
 
     cfg = train_ops.TrainConfig(profile="truncated", hidden=8, max_epochs=1)
     base, _ = training.fit_on_files(spark, small_dir, cfg, str(tmp_path / "run"))
