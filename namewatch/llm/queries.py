@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namewatch.llm.bpe import encode_texts, read_automaton
+from namewatch.llm.conversation_trie import coded_turns, prefix_trie, with_shared_openings
 from namewatch.llm.decontaminate import benchmark_leaks
 from namewatch.llm.hilbert import hilbert_shards
 from namewatch.llm.licenses import license_notices
@@ -19,6 +20,7 @@ from namewatch.llm.near_duplicates import near_duplicate_groups
 from namewatch.llm.quality_neighbours import score_quality
 from namewatch.llm.quality_rules import filter_by_rules
 from namewatch.llm.repeated_lines import drop_repeated_lines
+from namewatch.llm.source_mix import mix_sources
 from namewatch.llm.tables import documents, held_out
 from namewatch.llm.token_counts import count_tokens, read_pieces
 from namewatch.llm.toxicity import score_toxicity
@@ -100,3 +102,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being labelled toxic; a fifth of the labels is held out."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return _predicted(score_toxicity(documents(spark, data_dir), labels, ~held_out(F.col("doc_id"))), 0.5)
+
+
+def documents_in_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighing 5, 2, 1 and so on, takes of each document."""
+    mixed = mix_sources(documents(spark, data_dir), [5, 2, 1])
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of the conversations, each rebuilt to open like the first of its twenty: one row per node."""
+    turns = coded_turns(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    rebuilt = with_shared_openings(turns, 20, 4)
+    return prefix_trie(rebuilt.select("conv_id", F.unhex(F.array_join("codes", "")).alias("path")))
