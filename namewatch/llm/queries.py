@@ -22,6 +22,7 @@ from namewatch.llm.quality_rules import filter_by_rules
 from namewatch.llm.repeated_lines import drop_repeated_lines
 from namewatch.llm.source_mix import mix_sources
 from namewatch.llm.tables import documents, held_out
+from namewatch.llm.token_alignment import TokenizerPair, align_tokens
 from namewatch.llm.token_counts import count_tokens, read_pieces
 from namewatch.llm.toxicity import score_toxicity
 
@@ -115,3 +116,10 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     turns = coded_turns(spark.read.parquet(f"{data_dir}/conversations.parquet"))
     rebuilt = with_shared_openings(turns, 20, 4)
     return prefix_trie(rebuilt.select("conv_id", F.unhex(F.array_join("codes", "")).alias("path")))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, vocabulary_a: str | None = None,
+                             vocabulary_b: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    return align_tokens(documents(spark, data_dir), TokenizerPair(vocabulary_a or tokenizer_file("byte_bpe_50k.json"),
+                                                                  vocabulary_b or tokenizer_file("piece_bpe_32k.model")))

@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import os
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import groupby, repeat
 from operator import itemgetter
 
@@ -35,7 +36,7 @@ RUN_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
 MOST_GROUPS = 1024
 
-RUN_SCHEMA = ("run long, id {id}, n_a binary, n_b binary, n_groups binary, groups_sha256 array<string>, "
+RUN_SCHEMA = ("run long, ids array<{id}>, n_a binary, n_b binary, n_groups binary, digests array<string>, "
               "pairs binary, documents binary, owners binary, places binary, links binary")
 
 
@@ -47,18 +48,36 @@ def unpacked(x: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(x), np.int64)
 
 
-class TokenPair:
-    """Two tokenizers and the bytes that each of their tokens stands for."""
+class TokenizerPair:
+    """Two tokenizers and the bytes that each of their tokens stands for.
+
+    Only the files' contents travel; a worker process builds the tokenizers once.
+    """
 
     def __init__(self, path_a: str, path_b: str):
+        with open(path_a, encoding="utf-8") as a, open(path_b, "rb") as b:
+            self.files = a.read(), b.read()
+
+    @cached_property
+    def a(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
+        tokenizer = Tokenizer.from_str(self.files[0])
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    @cached_property
+    def b(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.files[1])
+
+    @cached_property
+    def bytes_a(self) -> dict[int, bytes]:
         letters = {c: bytes([i]) for i, c in enumerate(byte_letters())}
-        self.bytes_a = {i: b"".join(letters.get(c, c.encode()) for c in token) for token, i in self.a.get_vocab().items()}
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
+        return {i: b"".join(letters.get(c, c.encode()) for c in token) for token, i in self.a.get_vocab().items()}
+
+    @cached_property
+    def bytes_b(self) -> list[bytes]:
+        return [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                for i, p in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]]]:
         """Ids and last bytes of both sides' tokens; none unless both stand for the text, spelled out."""
@@ -112,7 +131,7 @@ def _runs(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[dict]
         pairs, place = np.unique(pairs, return_inverse=True)
         keys, times = np.unique(owners * len(pairs) + place, return_counts=True)
         owners, places = np.divmod(keys, max(len(pairs), 1))
-        return {"id": ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "digests": digests, "pairs": pairs,
+        return {"ids": ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "digests": digests, "pairs": pairs,
                 "documents": np.bincount(places, minlength=len(pairs)), "owners": owners, "places": places, "links": times}
 
     links, ids, n_a, n_b, n_groups, digests, size = [], [], [], [], [], [], 0
@@ -157,3 +176,76 @@ def merged(runs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[list[int], l
                 answers[k][0].append(total)
                 answers[k][1].append(total == top)
     return answers
+
+
+def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Align two tokenizers' tokens of every whole text.
+
+    Returns one row per input row: the id; ``n_a`` and ``n_b`` tokens; ``n_groups``
+    between places where tokens of both end; ``n_links`` between tokens that share a
+    byte; ``n_best``, the links whose id pair is in as many documents as any pair of
+    its A id; ``count_sum``, these numbers of documents summed over the links;
+    and ``groups_sha256`` of ``a1,a2|b1;a3|b2,b3``.
+
+    A null or empty text, or one that either tokenizer changes, has no tokens, only
+    zeros and an empty digest.  A task holds the longest text and its tokens.  Repeated
+    rows count as documents each; an empty table gives an empty result.  Other columns are not
+    returned, so their names cannot clash.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(tokenizers)
+    id_type = docs.schema[id_column].dataType.simpleString()
+
+    columns = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
+
+    def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
+        for k, run in enumerate(_runs(batches, shared.value.encode)):
+            lists = {c: [run[c]] for c in ("ids", "digests")}
+            blobs = {c: [packed(np.asarray(x))] for c, x in run.items() if c not in lists}
+            yield pa.RecordBatch.from_pydict({"run": [first + k]} | lists | blobs).select(columns)
+
+    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    runs = written(map_batches(texts, make_runs, RUN_SCHEMA.format(id=id_type)), "alignment-runs")
+    n_groups = max(1, min(runs.count(), MOST_GROUPS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, pairs, documents in zip(*(batch[c].to_pylist() for c in ("run", "pairs", "documents"))):
+                pairs, documents = unpacked(pairs), unpacked(documents)
+                group = (pairs >> 32) % n_groups
+                found = np.unique(group)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(found, pa.int32()), "run": [run] * len(found),
+                    "pairs": [packed(pairs[group == g]) for g in found], "documents": [packed(documents[group == g]) for g in found]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        answers = merged([(unpacked(r["pairs"]), unpacked(r["documents"])) for r in rows])
+        for row, (totals, best) in zip(rows, answers):
+            yield pa.RecordBatch.from_pydict({"run": [row["run"]], "part": pa.array([row["part"]], pa.int32()),
+                                              "totals": [packed(np.array(totals))], "best": [packed(np.array(best))]})
+
+    pieces = map_batches(runs.select("run", "pairs", "documents"), deal, "part int, run long, pairs binary, documents binary")
+    counted = map_batches(pieces.repartitionById(n_groups, F.col("part")), count, "run long, part int, totals binary, best binary")
+    answers = counted.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("part", "totals", "best"))).alias("answers"))
+
+    def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch[c][i].as_py() for c in batch.schema.names if c != "ids"}
+                pairs, owners, places, links = (unpacked(row[c]) for c in ("pairs", "owners", "places", "links"))
+                dealt = np.argsort((pairs >> 32) % n_groups, kind="stable")
+                totals, best = np.empty((2, len(pairs)), np.int64)
+                for out, name in ((totals, "totals"), (best, "best")):
+                    out[dealt] = np.concatenate([np.zeros(0, np.int64), *(unpacked(x[name]) for x in row["answers"] or [])])
+                per_document = lambda x: np.bincount(owners, weights=x, minlength=len(row["digests"])).astype(np.int64)
+                yield pa.RecordBatch.from_pydict({
+                    "id": batch["ids"][i].values, **{c: unpacked(row[c]) for c in ("n_a", "n_b", "n_groups")},
+                    "n_links": per_document(links), "n_best": per_document(links * best[places]),
+                    "count_sum": per_document(links * totals[places]), "groups_sha256": row["digests"]})
+
+    rows = runs.drop("documents").join(answers, "run", "left")
+    numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return map_batches(rows, give_back, f"id {id_type}, {' long, '.join(numbers)} long, groups_sha256 string").select(
+        F.col("id").alias(id_column), *numbers, "groups_sha256")
