@@ -32,6 +32,9 @@ END = "\0"
 """Stands for the word end in a word's letters, none of which is this character."""
 
 MAX_CACHED_WORDS = 500_000
+MAX_CACHED_LENGTH = 50
+"""Longer runs of text are rare and are encoded anew, so the cache has a bounded size."""
+
 MAX_TRANSITIONS = 1_000_000
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -168,7 +171,8 @@ class _Encoder:
             ids = struct.pack(f"<{len(tokens)}I", *tokens)
         else:
             ids = b"".join([self.cache.get(word) or self._run(word) for word in words])
-        self.cache[run] = ids
+        if len(run) <= MAX_CACHED_LENGTH:
+            self.cache[run] = ids
         return ids
 
 

@@ -24,15 +24,15 @@ FEW_SHINGLES = 10
 
 
 def shingle_set(text: Column) -> Column:
-    """Sorted distinct hashes of a text's runs of five words, in lower case;
-    empty with fewer words."""
+    """Sorted distinct hashes of a text's runs of five words, in lower case; with
+    fewer words, of all of them together."""
     spaced = F.lower(F.coalesce(text, F.lit("")))
     for mark in "\t\n\x0b\f\r":
         spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
     hashes = F.transform(F.array_remove(F.split(spaced, " "), ""), lambda w: F.xxhash64(w))
     runs = F.transform(F.array(hashes), lambda h: F.when(F.size(h) >= WIDTH, F.slice(
         F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, WIDTH)])),
-        F.lit(1), F.size(h) - (WIDTH - 1))).otherwise(F.array().cast("array<long>")))[0]
+        F.lit(1), F.size(h) - (WIDTH - 1))).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<long>")))[0]
     return F.sort_array(F.array_distinct(runs))
 
 
@@ -57,8 +57,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.8,
     the item's distinct five-word shingles that the document holds, at least
     ``least_share``.  White space and letter case make no difference.
 
-    Texts that are null or have fewer than five words hold nothing and are
-    contained in nothing.  Repeated items or documents with equal ids count as
+    A text of fewer than five words is one shingle as a whole, found in documents
+    that say just that.  Texts that are null or have no words hold nothing and are
+    contained in nothing; texts count whole, however long.  Repeated items or documents with equal ids count as
     one.  An empty table on either side gives an empty result.  Other columns are
     not returned, so their names cannot clash.
     """

@@ -29,20 +29,21 @@ PHRASES = {
 """Words that settle a licence wherever they stand one after another."""
 
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
+            "associated documentation files, to deal in the Software without restriction", "granted"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", "apache"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
+            "provided that the following conditions are met", "redistribution"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+            "General Public License as published by the Free Software Foundation", "gnu general"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
+     "creative commons noncommercial"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
 ]
-"""Usual licence notices, as their publishers word them."""
+"""Usual licence notices, as their publishers word them, and the words that no other licence's notice has."""
 
 
 def _words(text: str) -> list[str]:
@@ -64,41 +65,46 @@ def _places(words: Column, phrase: list[str]) -> Column:
         F.array().cast("array<int>"))
 
 
-def matching_templates(blocks: DataFrame, templates: list[tuple[str, str]], least_share: float) -> DataFrame:
+def matching_templates(blocks: DataFrame, templates: list[tuple[str, str, str]], least_share: float) -> DataFrame:
     """Blocks joined with the templates they hold.
 
     ``blocks`` has ``id`` and ``found``, the template words in the block, each
     once.  Returns ``id``, ``label``, ``share``, and the template's distinct
-    ``words``, how many are ``needed``, and its ``length`` in words.
+    ``words``, those it ``must`` have, how many are ``needed``, and its ``length`` in words.
     """
-    sets = [(label, list(dict.fromkeys(_words(text))), len(_words(text))) for label, text in templates]
+    sets = [(label, list(dict.fromkeys(_words(text))), must.split(), len(_words(text))) for label, text, must in templates]
     counts = {w: n for w, n in blocks.select(F.explode("found").alias("w")).groupBy("w").count().collect()}
+    by_count = lambda words: sorted(words, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
-    for label, words, length in sets:
-        words = sorted(words, key=lambda w: (counts.get(w, 0), w))
+    for label, words, must, length in sets:
+        words = by_count(words)
         needed = math.ceil(least_share * len(words) - 1e-9)
-        # With its first template word at place i, a block can hold no more than those from i on.
         prefixes += [F.struct(F.lit(w).alias("word"), F.lit(i).alias("place"), F.lit(needed).alias("needed"),
                               F.lit(label).alias("label"), F.lit(length).alias("length"),
-                              F.array(*map(F.lit, words)).alias("words"))
+                              F.array(*map(F.lit, words)).alias("words"), F.array(*map(F.lit, must)).alias("must"))
                      for i, w in enumerate(words[: len(words) - needed + 1])]
     rare = blocks.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
-    posted = blocks.select("id", "found", F.explode("found").alias("word"))
+    everything = F.array(*map(F.lit, by_count({w for _, words, _, _ in sets for w in words})))
+    posted = blocks.select("id", F.array_intersect(everything, "found").alias("found")).select(
+        "id", "found", F.posexplode("found").alias("at", "word"))
+    # With this as the first word they share, no more can match than come from here on, on either side.
+    most = F.least(F.size("words") - F.col("place"), F.size("found") - F.col("at"))
     overlap = F.size(F.array_intersect("found", "words"))
     return (posted.join(F.broadcast(rare), "word")
-            .where((F.size("found") >= F.col("needed")) & (F.size("words") - F.col("place") >= F.col("needed")))
-            .where(overlap >= F.col("needed"))
-            .select("id", "label", (overlap / F.size("words")).alias("share"), "words", "needed", "length"))
+            .where((most >= F.col("needed")) & (overlap >= F.col("needed")))
+            .where(F.size(F.array_intersect("must", "found")) == F.size("must"))
+            .select("id", "label", (overlap / F.size("words")).alias("share"), "words", "must", "needed", "length"))
 
 
-def _most_in_a_run(words: Column, wanted: Column, length: Column) -> Column:
-    """The most distinct ``wanted`` words in any run of ``length`` words."""
+def _most_in_a_run(words: Column, wanted: Column, must: Column, length: Column) -> Column:
+    """The most distinct ``wanted`` words in any run of ``length`` words that has all those it ``must`` have."""
     spots = F.filter(F.transform(words, lambda x, i: F.struct(x.alias("word"), i.alias("at"))),
                      lambda x: F.array_contains(wanted, x["word"]))
 
     def in_run(all_spots: Column, first: Column, i: Column) -> Column:
         near = F.filter(F.slice(all_spots, i + 1, length), lambda x: x["at"] < first["at"] + length)
-        return F.size(F.array_distinct(F.transform(near, lambda x: x["word"])))
+        near = F.array(F.array_distinct(F.transform(near, lambda x: x["word"])))
+        return F.transform(near, lambda x: F.when(F.size(F.array_intersect(must, x)) == F.size(must), F.size(x)).otherwise(0))[0]
 
     # The outer array of one keeps the spots from being found again for each run.
     return F.transform(F.array(spots), lambda s: F.array_max(F.transform(s, lambda x, i: in_run(s, x, i))))[0]
@@ -122,7 +128,7 @@ def license_notices(docs: DataFrame, least_share: float = 0.8, id_column: str =
     """
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     lowered = F.translate(F.coalesce(docs[text_column], F.lit("")), upper, upper.lower())
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, t in TEMPLATES for w in _words(t)})])
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, t, _ in TEMPLATES for w in _words(t)})])
     texts = docs.select(docs[id_column].alias("id"), F.transform(
         F.split(lowered, "\n"), lambda x: F.array_remove(F.split(x, SEPARATORS), "")).alias("lines"))
     texts = texts.select("id", "lines", F.flatten("lines").alias("words"))
@@ -136,7 +142,7 @@ def license_notices(docs: DataFrame, least_share: float = 0.8, id_column: str =
     in_lines = matching_templates(blocks, TEMPLATES, least_share).select("id", "label", "share")
     whole = rows.select("id", F.array_distinct(F.flatten("blocks")).alias("found")).where(F.size("found") > 0)
     likely = written(matching_templates(whole, TEMPLATES, least_share).drop("share").distinct(), "license-candidates")
-    most = _most_in_a_run(F.col("words"), F.col("wanted"), F.ceil(1.25 * F.col("length")).cast("int"))
+    most = _most_in_a_run(F.col("words"), F.col("wanted"), F.col("must"), F.ceil(1.25 * F.col("length")).cast("int"))
     in_runs = (texts.select("id", "words").join(broadcast_small(likely.withColumnRenamed("words", "wanted"), likely.count()), "id")
                .select("id", "label", "needed", most.alias("most"), F.size("wanted").alias("size"))
                .where(F.col("most") >= F.col("needed")).select("id", "label", (F.col("most") / F.col("size")).alias("share")))

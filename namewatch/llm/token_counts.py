@@ -23,6 +23,7 @@ from namewatch.llm.tables import map_batches
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 MAX_CACHED_WORDS = 300_000
+MAX_CACHED_LENGTH = 50
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
@@ -81,7 +82,9 @@ class PieceCounter:
         for word, times in Counter(self.words.findall(SPACE + text.replace(" ", SPACE))).items():
             n = self.cache.get(word)
             if n is None:
-                n = self.cache[word] = self.count_word(word)
+                n = self.count_word(word)
+                if len(word) <= MAX_CACHED_LENGTH:
+                    self.cache[word] = n
             total += n * times
         return total
 

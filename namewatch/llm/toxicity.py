@@ -10,8 +10,10 @@ occurs in a document is trained on those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -162,35 +164,34 @@ class Voters:
         return out
 
 
-def _collected(sample: DataFrame) -> tuple[Stems, np.ndarray]:
-    """Stems and labels of a bounded table of ``text`` and ``label``."""
+def _fitted(sample: DataFrame, fit: Callable[[Stems, np.ndarray], Any]) -> Any:
+    """``fit`` to the stems and labels of a bounded table of ``text`` and ``label``.
+
+    A task does the work, so the texts never reach the driver, only the result.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, labels = [stems_of(pa.array([], pa.string()))], [np.zeros(0)]
         for batch in batches:
             for a, b in w.slices(batch.column(0)):
-                stems = stems_of(batch.column(0).slice(a, b - a))
-                cut = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(stems.firsts[:-1], stems.firsts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(a, b - a), cut(stems.places), cut(stems.shares),
-                     pa.array([x.tobytes() for x in stems.listed], pa.binary()), pa.array(stems.loud.astype(np.int64))],
-                    ["label", "places", "shares", "listed", "loud"])
-
-    rows = map_batches(sample.select("text", "label"), run,
-                       "label int, places binary, shares binary, listed binary, loud long").toPandas()
+                parts.append(stems_of(batch.column(0).slice(a, b - a)))
+                labels.append(batch.column(1).slice(a, b - a).to_numpy())
+        firsts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.firsts) for p in parts]))])
+        stems = Stems(firsts, *(np.concatenate([getattr(p, c) for p in parts]) for c in ("places", "shares", "listed", "loud")))
+        del parts
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(stems, np.concatenate(labels)))], pa.binary())], ["model"])
+
     # Sorted, so that the same rows give the same model in whatever order they arrive.
-    rows = rows.iloc[sorted(range(len(rows)), key=lambda i: (rows["label"][i], bytes(rows["places"][i]), bytes(rows["shares"][i])))]
-    joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
-    firsts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in rows["places"]])]).astype(np.int64)
-    return Stems(firsts, joined("places", np.int32), joined("shares", np.float32),
-                 joined("listed", bool).reshape(-1, len(LISTED_STEMS)), rows["loud"].to_numpy()), rows["label"].to_numpy(float)
+    rows = sample.select("text", "label").repartitionById(1, F.lit(0)).sortWithinPartitions("label", F.xxhash64("text"))
+    found = map_batches(rows, run, "model binary").collect()
+    return pickle.loads(found[0].model) if found else fit(stems_of(pa.array([], pa.string())), np.zeros(0))
 
 
-def learned_voters(sample: DataFrame) -> Voters:
-    """Voters that learn from a bounded table of ``text`` and ``label``.
+def learned_voters(stems: Stems, labels: np.ndarray) -> Voters:
+    """Voters that learn from labelled texts.
 
     Listed words that at least four clean documents have, and that are not even
     twice as common in toxic ones, do not count.
     """
-    stems, labels = _collected(sample)
     toxic, clean = stems.listed[labels == 1], stems.listed[labels == 0]
     lift = toxic.sum(axis=0) / max(len(toxic), 1) / ((clean.sum(axis=0) + 0.1) / max(len(clean), 1))
     trusted = (clean.sum(axis=0) < 4) | (lift >= 2)
@@ -248,7 +249,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, label:
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, label, learnable, per_class, id_column, text_column)
-    voters = spark.sparkContext.broadcast(learned_voters(written(without_near_copies(sample), "toxic-sample")))
+    voters = spark.sparkContext.broadcast(_fitted(written(without_near_copies(sample), "toxic-sample"), learned_voters))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,9 +273,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, label:
     rows = rows.join(F.broadcast(numbered), "votes")
     parts = [rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(2 * per_class) for toxic in (True, False)]
     chosen = parts[0].union(parts[1]).select("id", "label").dropDuplicates(["id"])
-    stems, pattern = _collected(without_near_copies(texts.join(F.broadcast(chosen), "id").select("text", "label")))
-    model = spark.sparkContext.broadcast(
-        fit_linear(stems.owners, stems.places, stems.shares, chance[pattern.astype(int)]))
+    chosen = without_near_copies(texts.join(F.broadcast(chosen), "id").select("text", "label"))
+    model = spark.sparkContext.broadcast(_fitted(chosen, lambda stems, pattern: fit_linear(
+        stems.owners, stems.places, stems.shares, chance[pattern.astype(int)])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = model.value

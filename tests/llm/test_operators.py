@@ -102,6 +102,24 @@ def test_benchmark_items_inside_documents(spark, docs):
     assert benchmark_leaks(docs, table.limit(0)).count() == benchmark_leaks(_empty(docs), table).count() == 0
 
 
+def test_benchmark_items_below_a_shingle(spark):
+    docs = spark.createDataFrame([(1, "What is  it\nnow"), (2, "now what is it now and then"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "what is it now"), (8, "what")], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_leaks(docs, items).collect()] == [(1, 7, 1.0)]
+
+
+def test_long_text_without_spaces(spark):
+    """Runs too long to be kept are encoded alike each time; the letters are made up."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcdefghij", k=20_000)), "x" * 60]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")
+    encoder = bpe._Encoder(bpe.read_automaton(path))
+    assert encoder(texts[1]) == encoder(texts[1]) and not any(len(k) > bpe.MAX_CACHED_LENGTH for k in encoder.cache)
+    rows = {r.doc_id: bytes(r.ids) for r in bpe.encode_texts(docs, bpe.read_automaton(path)).collect()}
+    assert rows[0] == rows[2] and rows[1] == rows[3]
+
+
 def test_very_short_benchmark_items(spark, docs):
     texts = {d: t.split() for d, t in _all(docs).items() if len(t.split()) >= 30}
     items = [(d * 10 + n, " ".join(words[n: n + n])) for d, words in texts.items() for n in (5, 6, 8)]
@@ -181,6 +199,16 @@ def test_short_gpl_notice(spark):
     assert license_notices(docs).where("labels = ''").count() == 1
 
 
+def test_other_licences_are_not_mistaken(spark):
+    """Notices that share most words with one of another licence."""
+    texts = {"Released under the Apache License, Version 2.0.": "apache-2", "Released under the BSD License": "",
+             "The album was released under the same license": "", "Licensed under the MIT License, Version 2.0": "mit",
+             "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0": "",
+             "Released under the MIT License": "mit", "The same license, released far from it.\n" + "other " * 20 + "MIT": ""}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_notices(docs).collect()} == texts
+
+
 def test_encoding_equals_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
