@@ -12,24 +12,28 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import os
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby, repeat
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from namewatch.llm.bpe import byte_letters
 from namewatch.llm.tables import map_batches, written
 
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+"""How byte-level vocabularies part a text before merging."""
+
 RUN_BYTES = 16 << 20
 """Text of a run, unless a single document is longer."""
 
@@ -49,82 +53,89 @@ def unpacked(x: bytes) -> np.ndarray:
 
 
 class TokenizerPair:
-    """Two tokenizers and the bytes that each of their tokens stands for.
+    """A byte-level BPE tokenizer A and a piece tokenizer B, and the bytes that each of their tokens stands for.
 
-    Only the files' contents travel; a worker process builds the tokenizers once.
+    A is read from a ``tokenizers`` JSON file whose tokens are numbered in the order of their
+    merges.  Only the vocabularies travel; a worker process builds the tokenizers once.
     """
 
     def __init__(self, path_a: str, path_b: str):
         with open(path_a, encoding="utf-8") as a, open(path_b, "rb") as b:
-            self.files = a.read(), b.read()
+            model, self.pieces = json.load(a)["model"], b.read()
+        vocab = model["vocab"]
+        made = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if any(x >= y for x, y in zip(made, made[1:])):
+            raise ValueError(f"the tokens of {path_a} are not numbered in the order of their merges")
+        letters = {c: i for i, c in enumerate(byte_letters())}
+        # Special tokens hold text that no merge makes; in a text they are plain text.
+        known = {*made, *(vocab[c] for c in letters)}
+        self.bytes_a = [b""] * (max(known) + 1)
+        for token, i in vocab.items():
+            if i in known:
+                self.bytes_a[i] = bytes(letters[c] for c in token)
+
+    def __getstate__(self) -> dict:
+        return {"pieces": self.pieces, "bytes_a": self.bytes_a}
 
     @cached_property
-    def a(self) -> Tokenizer:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(self.files[0])
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    def a(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("a", pat_str=WORDS, special_tokens={}, mergeable_ranks={x: i for i, x in enumerate(self.bytes_a) if x})
 
     @cached_property
     def b(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.files[1])
-
-    @cached_property
-    def bytes_a(self) -> dict[int, bytes]:
-        letters = {c: bytes([i]) for i, c in enumerate(byte_letters())}
-        return {i: b"".join(letters.get(c, c.encode()) for c in token) for token, i in self.a.get_vocab().items()}
+        return sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
 
     @cached_property
     def bytes_b(self) -> list[bytes]:
         return [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                 for i, p in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]]]:
-        """Ids and last bytes of both sides' tokens; none unless both stand for the text, spelled out."""
-        spaced = [" " + t for t in texts]
-        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(texts, num_threads=1)):
-            parts_a, parts_b, whole = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b], text.encode()
-            if len(text) > 1 and b"".join(parts_a) == whole == b"".join(parts_b):
-                yield a.ids, b, list(map(len, parts_a)), list(map(len, parts_b))
-            else:
-                yield [], [], [], []
+    @cached_property
+    def lengths(self) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
+
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Ids of both sides' tokens; none unless both stand for the text, spelled out."""
+        out = []
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            text = " " + text
+            a, whole = self.a.encode_ordinary(text), text.encode()
+            same = len(text) > 1 and b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
+            out.append((a, b) if same else ([], []))
+        return out
 
 
-def groups_digest(a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """Digest of the groups of tokens between places where both sides' tokens end."""
-    if not a:
-        return ""
-    a, b, parts, i, j = list(map(str, a)), list(map(str, b)), [], 0, 0
-    for k, m in zip(cuts_a, cuts_b):
-        parts.append(f"{a[i] if k - i == 1 else ','.join(a[i:k])}|{b[j] if m - j == 1 else ','.join(b[j:m])}")
-        i, j = k, m
-    return hashlib.sha256(";".join(parts).encode()).hexdigest()
+def _joined(values: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
+    """Join neighbouring strings up to each end."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values), separator)
 
 
-def aligned(encoded: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """The linked pairs of some documents, each with its document, and what describes the groups.
+def aligned(encoded: list[tuple[list[int], list[int]]], lengths_a: np.ndarray,
+            lengths_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The linked pairs of some documents, the document of each, and every document's
+    number of groups and the digest of these.
 
     Both sides cover the same bytes.  Every stretch between two neighbouring ends, of
     whichever side, lies in one token of each, so it is one link.
     """
-    n_a, n_b = (np.array([len(x[k]) for x in encoded]) for k in (0, 1))
-    ids_a, ids_b, lengths_a, lengths_b = (np.array([i for x in encoded for i in x[k]], np.int64) for k in range(4))
-    ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
-    ends = np.union1d(ends_a, ends_b)
-    at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-    owners = np.repeat(np.arange(len(encoded)), n_a)[at_a] if len(ends) else ends
-    both = (ends_a[at_a] == ends) & (ends_b[at_b] == ends) if len(ends) else ends.astype(bool)
+    n_a, n_b = (np.array([len(x[k]) for x in encoded], np.int64) for k in (0, 1))
+    ids_a, ids_b = (np.fromiter(chain.from_iterable(x[k] for x in encoded), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
+    ends_a, ends_b = np.cumsum(lengths_a[ids_a]), np.cumsum(lengths_b[ids_b])
+    ends_at = np.zeros((2, (ends_a[-1] if len(ends_a) else 0) + 1), bool)
+    ends_at[0, ends_a] = ends_at[1, ends_b] = True
+    ends = np.flatnonzero(ends_at.any(axis=0))
+    # As many tokens as ended before a place stand before the one that covers it.
+    at_a, at_b = (np.cumsum(x)[ends] - x[ends] for x in ends_at)
+    owners = np.repeat(np.arange(len(encoded)), n_a)[at_a]
+    both = ends_at.all(axis=0)[ends]
     n_groups = np.bincount(owners[both], minlength=len(encoded))
-    first_a, first_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
-    cuts_a, cuts_b = (at_a - first_a[owners] + 1)[both].tolist(), (at_b - first_b[owners] + 1)[both].tolist()
-    digests, k = [], 0
-    for (a, b, _, _), n in zip(encoded, n_groups.tolist()):
-        digests.append(groups_digest(a, b, cuts_a[k: k + n], cuts_b[k: k + n]))
-        k += n
+    sides = [_joined(pa.array(ids).cast(pa.string()), at[both] + 1, ",") for ids, at in ((ids_a, at_a), (ids_b, at_b))]
+    groups = _joined(pc.binary_join_element_wise(*sides, "|"), np.cumsum(n_groups), ";")
+    digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()]
     return ids_a[at_a] << 32 | ids_b[at_b], owners, n_groups, digests
 
 
-def _runs(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[dict]:
+def _runs(batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair) -> Iterator[dict]:
     """Documents gathered to runs: sorted pairs with their documents counted, and every document's links to them."""
     def run() -> dict:
         pairs, owners = (np.concatenate(x) for x in zip(*links))
@@ -143,8 +154,8 @@ def _runs(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[dict]
             while end < len(texts) and (end == start or part + len(texts[end]) <= SLICE_BYTES):
                 part += len(texts[end])
                 end += 1
-            encoded = list(encode(texts[start:end]))
-            pairs, owners, groups, found = aligned(encoded)
+            encoded = tokenizers.encode(texts[start:end])
+            pairs, owners, groups, found = aligned(encoded, *tokenizers.lengths)
             links.append((pairs, owners + len(ids)))
             ids += batch["id"].slice(start, end - start).to_pylist()
             n_a += [len(x[0]) for x in encoded]
@@ -200,7 +211,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, id_column: str = "d
 
     def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for k, run in enumerate(_runs(batches, shared.value.encode)):
+        for k, run in enumerate(_runs(batches, shared.value)):
             lists = {c: [run[c]] for c in ("ids", "digests")}
             blobs = {c: [packed(np.asarray(x))] for c, x in run.items() if c not in lists}
             yield pa.RecordBatch.from_pydict({"run": [first + k]} | lists | blobs).select(columns)

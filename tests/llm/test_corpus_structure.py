@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from namewatch.llm import conversation_trie as trie
 from namewatch.llm import token_alignment as alignment
@@ -109,6 +110,8 @@ def test_alignment_against_direct_computation(spark, monkeypatch):
     monkeypatch.setattr(alignment, "RUN_BYTES", 300)
     folder = os.environ["TOKENIZER_DIR"]
     pair = alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    known = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    known.encode_special_tokens = True
     texts = ["An overwhelming misalignment, unquestionably.", "An overwhelming\nthing 😀 é", None, "", " ", "a▁b", "<|endoftext|> it's",
              "same text", "same text", "x" * 500] + [f"number {i} of unquestionably many things" for i in range(40)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, run string").repartition(3)
@@ -117,8 +120,8 @@ def test_alignment_against_direct_computation(spark, monkeypatch):
     linked, shape = {}, {}
     for i, text in enumerate(texts):
         whole, links, groups = (" " + (text or "")).encode(), [], []
-        a, b = pair.a.encode(" " + (text or ""), add_special_tokens=False).ids, pair.b.encode(text or "")
-        bytes_a = [pair.a.decode([t]).encode() if "�" not in pair.a.decode([t]) else pair.bytes_a[t] for t in a]
+        a, b = known.encode(" " + (text or ""), add_special_tokens=False).ids, pair.b.encode(text or "")
+        bytes_a = [known.decode([t]).encode() if "�" not in known.decode([t]) else pair.bytes_a[t] for t in a]
         bytes_b = [bytes.fromhex(p[3:5]) if re.fullmatch("<0x..>", p) else p.replace("▁", " ").encode() for p in map(pair.b.id_to_piece, b)]
         if text and b"".join(bytes_a) == whole == b"".join(bytes_b):
             at_a, at_b = _spans(bytes_a), _spans(bytes_b)
