@@ -137,6 +137,20 @@ def test_shards_are_averaged(spark, profile):
     assert np.allclose(three.flat(), np.average(parts, axis=0, weights=[16, 16, 8]), atol=1e-5) and stats["used"] == 40
 
 
+def test_many_rows_do_not_raise_the_loss(spark):
+    """Several rounds of all shards keep the loss near or below chance.
+    Names are made up for the test."""
+    cfg = train_ops.TrainConfig(profile="truncated", hidden=8)
+    names = ["shop.example", "xkqzjvwp.test", "login-bank.invalid", "aGVsbG8tdGhlcmU.t.example", "beat.test"]
+    draws = spark.createDataFrame([(i, names[i % 5], i % 5) for i in range(1600)], "step BIGINT, clean STRING, label_id INT")
+    model, losses = train_ops.init_model(cfg), []
+    for first in (0, 800):
+        part = draws.filter(f"step >= {first} and step < {first + 800}")
+        model, stats = train_ops.train_round(part, model, cfg, 0.001, 0, shards=8, block=100)
+        losses.append(stats["loss_sum"] / stats["used"])
+    assert losses[1] < losses[0]
+
+
 def test_share_out():
     cfg = train_ops.TrainConfig(learning_rate=0.05)
     assert train_ops.share_out(470, cfg) == (1, 470)
