@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namewatch.functions.names import clean_name
 from namewatch.functions.time import utc_day
 from namewatch.operators import activity, querylog
 from namewatch.plans.common import DEFAULT_MODEL, model, out_path, sql_clean
@@ -116,6 +117,33 @@ def threat_sessions(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_
     return activity.threat_sessions(spark.read.parquet(base), gap_seconds)
 
 
+def tunnel_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and domains with much data in the names below the domain."""
+    return activity.tunnel_traffic(_log(spark, data_dir))
+
+
+def failed_lookup_bursts(spark: SparkSession, data_dir: str, span_seconds: int = 3600) -> DataFrame:
+    """How many names that do not exist each client tried within an hour."""
+    return activity.failed_lookup_bursts(_log(spark, data_dir), span_seconds)
+
+
+def blocklist_changes(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, keep: int = 3,
+                      scored_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Threat names that enter or leave the block list each day.
+
+    Writes ``names``, the days of every threat name, and ``in_force``, the list
+    of the log's last day, to new folders under ``out_dir``."""
+    base = out_path(spark, out_dir, "blocklist")
+    queries = classified_log(spark, data_dir, model_id, scored_dir) if scored_dir else (
+        _log(spark, data_dir).select(clean_name("qname").alias("clean"), "ts"))
+    activity.threat_name_days(queries, read_table(spark, data_dir, "labeled_names"),
+                              None if scored_dir else model(spark, data_dir, model_id)).write.parquet(f"{base}/names")
+    names = spark.read.parquet(f"{base}/names")
+    last_day = F.lit(_log(spark, data_dir).select(utc_day(F.max("ts"))).first()[0]).cast("date")
+    names.where(F.date_diff(last_day, F.array_max("days")) < keep).select("clean", "prediction").write.parquet(f"{base}/in_force")
+    return activity.blocklist_changes(names, last_day, keep)
+
+
 # Reference queries (DuckDB SQL over the tables as views).
 
 LATE_ARRIVAL_REPORT_SQL = """
@@ -155,3 +183,28 @@ suspects AS (SELECT clean AS suspect, count(*) AS n, count(DISTINCT client_id) A
 SELECT suspect, known, n, clients, first_ts
 FROM suspects JOIN known ON abs(length(suspect) - length(known)) <= 1 AND levenshtein(suspect, known) = 1
 WHERE known <> ''"""
+
+TUNNEL_TRAFFIC_SQL = f"""
+WITH names AS (
+  SELECT client_id, name, string_split(name, '.') AS labels, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM (SELECT client_id, ts, trim(regexp_replace(clean, '\\.+', '.', 'g'), '.') AS name FROM ({NAMED_QUERIES_SQL}))
+  GROUP BY client_id, name),
+below AS (SELECT *, unnest(range(2, len(labels))) AS k FROM names)
+SELECT client_id, array_to_string(labels[-k:], '.') AS domain, count(*) AS names,
+       CAST(sum(length(array_to_string(labels[:len(labels) - k], ''))) AS BIGINT) AS chars,
+       CAST(sum(n) AS BIGINT) AS queries, min(first_ts) AS first_ts, max(last_ts) AS last_ts
+FROM below GROUP BY 1, 2 HAVING count(*) >= 5 AND chars >= 30 * count(*)"""
+
+FAILED_LOOKUP_BURSTS_SQL = f"""
+WITH failed AS (SELECT * FROM (SELECT {sql_clean('qname')} AS clean, client_id, ts
+                               FROM (SELECT DISTINCT query_id, ts, client_id, qname FROM dns_queries
+                                     WHERE rcode = 'NXDOMAIN')) WHERE clean <> ''),
+stretches AS (SELECT a.client_id, a.ts, count(DISTINCT b.clean) AS names
+              FROM (SELECT DISTINCT client_id, ts FROM failed) a
+              JOIN failed b ON a.client_id = b.client_id AND b.ts >= a.ts AND b.ts < a.ts + INTERVAL 1 HOUR
+              GROUP BY a.client_id, a.ts),
+peaks AS (SELECT client_id, names AS peak_names, ts AS peak_start FROM stretches
+          QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY names DESC, ts) = 1)
+SELECT client_id, failed, names, peak_names, peak_start
+FROM (SELECT client_id, count(*) AS failed, count(DISTINCT clean) AS names FROM failed GROUP BY client_id)
+JOIN peaks USING (client_id)"""

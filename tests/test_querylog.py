@@ -266,3 +266,40 @@ def test_lookalikes_are_one_character_away(spark):
     found = {(r.suspect, r.known): (r.n, r.clients) for r in activity.lookalike_names(log, labeled).collect()}
     assert found == {("bamk.test", "bank.test"): (2, 2), ("b", "a"): (1, 1), **{
         (name, "bank.test"): (1, 1) for name in ("bankk.test", "ank.test", "bank.tes", "xbank.test")}}
+
+
+def test_data_in_names_and_failed_bursts(spark):
+    """Queries made up for the test: six long names below one domain, one of them written in three ways."""
+    long = [f"{i}{'x' * 34}.{'y' * i}.t.example.test" for i in range(1, 7)]
+    rows = [(i, i * 1000, 1, name, "NXDOMAIN") for i, name in enumerate(long)]
+    rows += [(10, 6000, 1, "." + long[0].upper() + ".", "NXDOMAIN"), (10, 6000, 1, "." + long[0].upper() + ".", "NXDOMAIN"),
+             (11, 7000, 1, long[0].replace(".t.", "..t."), "NOERROR"), (12, 0, 2, None, "NXDOMAIN"), (13, 5, 2, "a.b", "nxdomain")]
+    log = spark.createDataFrame(rows, "query_id LONG, s LONG, client_id LONG, qname STRING, rcode STRING").selectExpr(
+        "query_id", "timestamp_seconds(s) AS ts", "client_id", "qname", "rcode")
+    sent = {r.domain: (r.names, r.chars, r.queries) for r in activity.tunnel_traffic(log).collect()}
+    assert sent == {"t.example.test": (6, 6 * 35 + 21, 8), "example.test": (6, 6 * 36 + 21, 8)}
+    # With a dot in front, the first name is a seventh one here.
+    for span, peak in ((3600, 4), (1000, 1), (1001, 2), (10_000, 7), (1, 1)):
+        got = activity.failed_lookup_bursts(log, span).selectExpr("*", "unix_seconds(peak_start) AS s").collect()
+        assert [(r.client_id, r.failed, r.names, r.peak_names, r.s) for r in got] == [(1, 7, 7, peak, 0)]
+
+
+def test_blocklist_follows_each_day(spark, small_dir, tmp_path):
+    """The changes against a list kept day by day."""
+    import datetime as dt
+
+    from namewatch.functions.names import clean_name
+
+    got = querylog.blocklist_changes(spark, small_dir, keep=2, out_dir=str(tmp_path / "list")).collect()
+    benign = {r[0] for r in spark.read.parquet(f"{small_dir}/labeled_names.parquet").where("label = 'benign'").select(
+        clean_name("domain")).collect()}
+    log = querylog.classified_log(spark, small_dir).selectExpr("clean", "prediction", "to_date(ts) AS day").distinct().collect()
+    seen = {(r.clean, r.day): r.prediction for r in log if r.prediction and r.clean not in benign}
+    day, last, listed, want = min(r.day for r in log), max(r.day for r in log), {}, set()
+    while day <= last:
+        now = {name: k for (name, d), k in seen.items() if dt.timedelta(0) <= day - d < dt.timedelta(2)}
+        want |= {(day, name, "add", now[name]) for name in now.keys() - listed.keys()}
+        want |= {(day, name, "drop", listed[name]) for name in listed.keys() - now.keys()}
+        day, listed = day + dt.timedelta(1), now
+    assert sorted(map(tuple, got)) == sorted(want) and {r.change for r in got} == {"add", "drop"}
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "list/in_force")).collect()} == set(listed.items())
