@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namewatch.operators import prepare
-from namewatch.operators.model_table import check_models
+from namewatch.operators.model_table import check_models, load_model, read_model, save_model
 from namewatch.plans.common import (
     CLASS_LIST_SQL,
     LABELED_FILES_SQL,
@@ -139,9 +140,20 @@ def write_labeled_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     return back
 
 
-def load_model_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness check of every stored model."""
-    return check_models(read_table(spark, data_dir, "model_weights"))
+def load_model_checked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Completeness check of every stored model.
+
+    Each valid model is loaded, saved to a new folder ``<out_dir>/<n>`` and loaded
+    from there; a difference is an error."""
+    base = out_path(spark, out_dir, "checked_models")
+    weights = read_table(spark, data_dir, "model_weights")
+    checked = check_models(weights)
+    for i, r in enumerate(checked.where("valid").orderBy("model_id").collect()):  # a row per model
+        model = load_model(weights, r.model_id)
+        save_model(spark, model, f"{base}/{i}", r.model_id)
+        if not np.array_equal(read_model(spark, f"{base}/{i}", r.model_id).flat(), model.flat()):
+            raise ValueError(f"{base}/{i} does not hold the model {r.model_id!r} written to it")
+    return checked
 
 
 # Reference queries (DuckDB SQL over the tables as views) stating what each

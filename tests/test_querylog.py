@@ -201,6 +201,11 @@ def test_describe_predictions_one_row_per_query(spark, mid_dir):
     raw = spark.read.parquet(f"{mid_dir}/dns_queries.parquet")
     assert out.count() == raw.count()
     assert out.filter(F.col("prediction").isNull() != F.col("class_name").isNull()).count() == 0
+    info = {r.label_id: (r.class_name, r.description) for r in spark.read.parquet(f"{mid_dir}/class_info.parquet").collect()}
+    verdicts = {r.query_id: r.prediction for r in querylog.classified_log(spark, mid_dir).collect()}
+    for r in out.collect():
+        assert r.prediction == verdicts[r.query_id]
+        assert (r.class_name, r.description) == info.get(r.prediction, (None, None))
 
 
 def test_reports_from_written_log(spark, odd_dir, tmp_path):

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from namewatch import CLASS_NAMES
 from namewatch.functions.names import ALPHABET
 from namewatch.operators.model_table import load_model
 from namewatch.plans import evaluation, scoring
@@ -146,3 +147,60 @@ def test_file_prediction_summary(spark, data, request):
     overall = {r["class_name"]: r["n"] for r in scoring.prediction_summary(spark, data_dir).collect()}
     for name, n in overall.items():
         assert sum(v for (_, c), v in got.items() if c == name) == n
+
+
+def test_store_reports_against_direct_counts(spark, mid_dir):
+    """Reports over the labelled store, counted anew from each name's verdict."""
+    labeled = read_table(spark, mid_dir, "labeled_names").where(F.col("label").isin(CLASS_NAMES)).select("name_id", "source", "label")
+    names = labeled.join(scoring.classify_domains(spark, mid_dir), "name_id").toPandas()
+    names["label_id"] = names["label"].map(CLASS_NAMES.index)
+    scored = names[names["prediction"].notna()].copy()
+    scored["p"] = scored["probability"].map(max)
+    scored["ok"] = scored["prediction"] == scored["label_id"]
+
+    # Empty names count here too, with the verdict that a model gives to padding alone.
+    model = load_model(read_table(spark, mid_dir, "model_weights"), "lstm_h32_a")
+    names["ok"] = names["prediction"].fillna(int(np.argmax(reference_scores(model, "")[2]))) == names["label_id"]
+    assert {r.source: (r.total, r.correct, r.accuracy) for r in scoring.accuracy_by_source(spark, mid_dir).collect()} == {
+        source: (len(part), part["ok"].sum(), part["ok"].mean()) for source, part in names.groupby("source")}
+
+    bands = {r.band: r for r in scoring.confidence_bands(spark, mid_dir).collect()}
+    parts = dict(list(scored.groupby(np.minimum(9, np.floor(scored["p"] * 10)).astype(int))))
+    assert bands.keys() == parts.keys()
+    for k, part in parts.items():
+        assert (bands[k].n, bands[k].correct) == (len(part), part["ok"].sum())
+        assert bands[k].accuracy == pytest.approx(part["ok"].mean()) and bands[k].mean_confidence == pytest.approx(part["p"].mean())
+
+    wrong = scored[~scored["ok"]].sort_values(["p", "name_id"], ascending=[False, True]).head(30)
+    got = scoring.misclassified_names(spark, mid_dir, k=30).orderBy("rank").collect()
+    assert [(r.rank, r.name_id, r.clean, r.label_id, r.prediction, r.confidence) for r in got] == list(zip(
+        range(1, 31), wrong["name_id"], wrong["clean"], wrong["label_id"], wrong["prediction"], wrong["p"]))
+
+    losses = scoring.cross_entropy_loss(spark, mid_dir).toPandas().groupby("label_id")["loss"]
+    for r in scoring.loss_by_class(spark, mid_dir).collect():
+        part = losses.get_group(r.label_id)
+        assert (r.n, r.max_loss) == (len(part), part.max()) and r.mean_loss == pytest.approx(part.mean())
+
+
+def test_model_agreement_against_each_model(spark, mid_dir):
+    a, b = (scoring.classify_domains(spark, mid_dir, m).where("prediction is not null").select("name_id", F.col("prediction").alias(m))
+            for m in ("lstm_h32_a", "lstm_h32_b"))
+    want = a.join(b, "name_id").groupBy("lstm_h32_a", "lstm_h32_b").count().collect()
+    got = scoring.model_agreement(spark, mid_dir).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(got) > 1
+
+
+def test_precision_and_baseline_against_the_counts(spark, mid_dir):
+    cells = {(r.actual, r.predicted): r.n for r in evaluation.evaluate_model_on_test(spark, mid_dir).collect()}
+    baseline = {r.label: r.accuracy_pct for r in read_table(spark, mid_dir, "baseline_scores").where(
+        "baseline_id = 'baseline_2025q4'").collect()}
+    compared = {r.label: r for r in evaluation.compare_models(spark, mid_dir).collect()}
+    for r in evaluation.precision_recall_by_class(spark, mid_dir).collect():
+        k, name = r.class_id, CLASS_NAMES[r.class_id]
+        predicted, actual = sum(cells[i, k] for i in range(5)), sum(cells[k, i] for i in range(5))
+        assert (r.tp, r.fp, r.fn) == (cells[k, k], predicted - cells[k, k], actual - cells[k, k])
+        assert r.precision == (r.tp / predicted if predicted else None) and r.recall == (r.tp / actual if actual else None)
+        assert r.f1 == (pytest.approx(2 * r.tp / (predicted + actual)) if r.tp else r.f1)
+        assert compared[name].model_pct == pytest.approx(100 * r.tp / actual if actual else 0)
+        assert compared[name].baseline_pct == baseline.get(name)
+        assert compared[name].diff == pytest.approx(compared[name].model_pct - baseline[name])
