@@ -273,6 +273,17 @@ def test_lookalikes_are_one_character_away(spark):
         (name, "bank.test"): (1, 1) for name in ("bankk.test", "ank.test", "bank.tes", "xbank.test")}}
 
 
+def test_lookalike_hashes_are_not_broadcast(spark):
+    """A small table of names has many times its size in hashes."""
+    log = spark.createDataFrame([(1, 1, "bamk.test")], "query_id LONG, client_id LONG, qname STRING").selectExpr(
+        "*", "timestamp_seconds(query_id) AS ts")
+    labeled = spark.createDataFrame([("bank.test", "benign")], "domain STRING, label STRING")
+    found = activity.lookalike_names(log, labeled)
+    assert found.count() == 1
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan
+
+
 def test_data_in_names_and_failed_bursts(spark):
     """Queries made up for the test: six long names below one domain, one of them written in three ways."""
     long = [f"{i}{'x' * 34}.{'y' * i}.t.example.test" for i in range(1, 7)]
