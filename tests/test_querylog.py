@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from namewatch.operators import activity
 from namewatch.operators import querylog as querylog_ops
+from namewatch.operators.model_table import load_model
 from namewatch.plans import querylog, stores
+from namewatch.sources import read_table
 from tests.compare import assert_same_rows, duck
 
 
@@ -284,6 +286,16 @@ def test_lookalike_hashes_are_not_broadcast(spark):
     assert "rightHint=(strategy=merge)" in plan
 
 
+def test_each_name_of_the_log_is_scored_once(spark, small_dir, monkeypatch):
+    scored = []
+    real = querylog_ops.classify_clean
+    monkeypatch.setattr(querylog_ops, "classify_clean", lambda df, *a, **k: scored.append(df) or real(df, *a, **k))
+    log = read_table(spark, small_dir, "dns_queries")
+    rows = querylog_ops.classify_log(log, load_model(read_table(spark, small_dir, "model_weights"), "lstm_h8"))
+    assert rows.count() == log.distinct().count()
+    assert scored[0].count() == rows.select("clean").distinct().count() < rows.count()
+
+
 def test_data_in_names_and_failed_bursts(spark):
     """Queries made up for the test: six long names below one domain, one of them written in three ways."""
     long = [f"{i}{'x' * 34}.{'y' * i}.t.example.test" for i in range(1, 7)]
