@@ -36,11 +36,17 @@ QUERY_SCHEMA = T.StructType([
 ])
 
 
-def read_query_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The query feed as a stream of Parquet files with a fixed schema."""
+def read_query_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The query feed as a stream of Parquet files with a fixed schema.
+
+    A micro-batch has a fixed cost, so a feed of many small files is better limited by
+    size than by number of files; only one limit may be given."""
     reader = spark.readStream.schema(QUERY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

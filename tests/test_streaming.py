@@ -131,3 +131,18 @@ def test_watermark_keeps_late_queries(spark, tmp_path):
     query.awaitTermination()
     got = [r.query_id for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert sorted(got) == [1, 2, 3, 4]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    """Rows made up for the test, in six files."""
+    from namewatch import streaming
+
+    rows = spark.range(6).selectExpr("id AS query_id", "timestamp_seconds(id) AS ts", "timestamp_seconds(id) AS received_at",
+                                     "id AS client_id", "'a.example' AS qname", "'A' AS qtype", "'NOERROR' AS rcode",
+                                     "cast(null AS string) AS verdict")
+    rows.repartition(6, "query_id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    stream = streaming.read_query_stream(spark, str(tmp_path / "in"), max_bytes_per_trigger=1 << 20)
+    query = streaming.start_append(streaming.dedupe_stream(stream), str(tmp_path / "out"), str(tmp_path / "state"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
