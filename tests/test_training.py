@@ -151,6 +151,24 @@ def test_many_rows_do_not_raise_the_loss(spark):
     assert losses[1] < losses[0]
 
 
+def test_shards_of_one_task_learn_apart(spark):
+    """More shards than tasks: each still begins at the same weights."""
+    cfg = train_ops.TrainConfig(profile="full", hidden=8)
+    start = train_ops.init_model(cfg)
+    n = 3 * spark.sparkContext.defaultParallelism
+    draws = _draws(spark, n)
+    rows = draws.collect()
+    got, stats = train_ops.train_round(draws, start, cfg, 0.1, 0, shards=n, block=1)
+    want = np.mean([_direct_round(start, [r], cfg, 0.1)[0].flat() for r in rows], axis=0)
+    assert np.allclose(got.flat(), want, atol=1e-5) and stats["used"] == n
+
+
+def test_small_rates_need_one_round_an_epoch():
+    cfg = train_ops.TrainConfig(learning_rate=0.001)
+    assert train_ops.share_out(100_000, cfg) == (5, 20_000) and cfg.batch_size == 64
+    assert train_ops.TrainConfig(learning_rate=0.05).batch_size == 8
+
+
 def test_share_out():
     cfg = train_ops.TrainConfig(learning_rate=0.05)
     assert train_ops.share_out(470, cfg) == (1, 470)
