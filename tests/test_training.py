@@ -163,6 +163,23 @@ def test_shards_of_one_task_learn_apart(spark):
     assert np.allclose(got.flat(), want, atol=1e-5) and stats["used"] == n
 
 
+@pytest.mark.parametrize("profile", ["truncated", "full"])
+def test_shards_side_by_side_learn_as_they_do_alone(profile):
+    """Shards of unequal size, one of them with a name whose loss can't be used.  The names are made up."""
+    cfg = train_ops.TrainConfig(profile=profile, hidden=8, batch_size=4)
+    start, steps = train_ops.init_model(cfg), np.arange(23)
+    names = np.array(["abc.example", "", "x" * 130 + ".net", "q1-w2_e3.org", "a.b.c.d.e"])[steps % 5]
+    targets, shards = np.eye(5)[steps % 5], np.repeat([3, 4, 9], [12, 1, 10])
+    targets[15] *= 1e8
+    together, seen = train_ops.sgd_pass(start, pa.array(names), targets, steps, cfg, 0.1, 0, None, shards)
+    alone = [train_ops.sgd_pass(start, pa.array(names[at]), targets[at], steps[at], cfg, 0.1, 0)
+             for at in (shards == 3, shards == 4, shards == 9)]
+    assert [x[1]["used"].sum() for x in alone] == [12, 1, 9]
+    assert np.allclose(together.flat(), np.average([x[0].flat() for x in alone], axis=0, weights=[12, 1, 9]), atol=1e-6)
+    for column in ("loss", "max_hidden", "max_weight", "used"):
+        assert np.allclose(seen[column], np.concatenate([x[1][column] for x in alone]), rtol=1e-5, atol=1e-6)
+
+
 def test_small_rates_need_one_round_an_epoch():
     cfg = train_ops.TrainConfig(learning_rate=0.001)
     assert train_ops.share_out(100_000, cfg) == (5, 20_000) and cfg.batch_size == 64
