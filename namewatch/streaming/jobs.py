@@ -66,12 +66,19 @@ def _not_blank(col: str):
     return F.col(col).isNotNull() & (F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "") != "")
 
 
+def _classify_by_name(rows: DataFrame, model: RecurrentModel) -> DataFrame:
+    """Score cleaned rows; those with the same name go to one task, which scores
+    the name once in a micro-batch."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return classify_clean(rows.repartition(cores, "clean"), model, "clean")
+
+
 def classify_stream(stream: DataFrame, model: RecurrentModel) -> DataFrame:
     """Score every delivered query alone (replays give repeated rows); blank
     names are skipped and names that clean to empty are flagged."""
     rows = stream.filter(_not_blank("qname")).select(
         "query_id", "ts", "client_id", "qname", clean_name("qname").alias("clean"))
-    scored = classify_clean(rows, model, "clean")
+    scored = _classify_by_name(rows, model)
     return scored.select("query_id", "ts", "client_id", "qname", "clean",
                          (F.col("clean") == "").alias("empty"), "prediction", "confidence_pct")
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from namewatch import CLASS_NAMES
 from namewatch.functions.names import ALPHABET
+from namewatch.operators import kernel
 from namewatch.operators.model_table import load_model
+from namewatch.operators.scoring import score_udf
 from namewatch.plans import evaluation, scoring
 from namewatch.sources import read_table
 
@@ -204,3 +207,16 @@ def test_precision_and_baseline_against_the_counts(spark, mid_dir):
         assert compared[name].model_pct == pytest.approx(100 * r.tp / actual if actual else 0)
         assert compared[name].baseline_pct == baseline.get(name)
         assert compared[name].diff == pytest.approx(compared[name].model_pct - baseline[name])
+
+
+def test_a_task_scores_a_name_once(spark, small_dir, monkeypatch):
+    """Names made up for the test repeat in later batches of a task."""
+    stored = load_model(read_table(spark, small_dir, "model_weights"), "lstm_h8")
+    batches = [pa.array(x) for x in (["a.test", "b.test", "a.test"], ["b.test", None, "c.test"], ["", "a.test"])]
+    scored, run = [], kernel.run_forward
+    monkeypatch.setattr(kernel, "run_forward", lambda tokens, *rest: scored.append(len(tokens)) or run(tokens, *rest))
+    got = [r["probability"] for part in score_udf(stored).func(iter(batches)) for r in part.to_pylist()]
+    assert scored == [2, 2]
+    monkeypatch.setattr("namewatch.operators.scoring.NAMES_KEPT", 2)
+    again = [r["probability"] for part in score_udf(stored).func(iter(batches)) for r in part.to_pylist()]
+    assert np.allclose(got, again, atol=1e-12) and got[0] == got[2] == got[7] and got[0] != got[1]
