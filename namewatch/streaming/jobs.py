@@ -86,7 +86,7 @@ def classify_stream(stream: DataFrame, model: RecurrentModel) -> DataFrame:
 def _classified_once(stream: DataFrame, model: RecurrentModel, dedupe_watermark: str | None) -> DataFrame:
     rows = dedupe_stream(stream, dedupe_watermark).select(
         "query_id", "ts", "client_id", clean_name("qname").alias("clean"))
-    return classify_clean(rows, model, "clean")
+    return _classify_by_name(rows, model)
 
 
 def threat_windows(stream: DataFrame, model: RecurrentModel, dedupe_watermark: str | None = None) -> DataFrame:
