@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -180,6 +181,16 @@ def test_shards_side_by_side_learn_as_they_do_alone(profile):
         assert np.allclose(seen[column], np.concatenate([x[1][column] for x in alone]), rtol=1e-5, atol=1e-6)
 
 
+def test_shards_of_a_task_are_dealt_evenly(monkeypatch):
+    """A few shards left over would cost as much time as many.  The name is made up."""
+    together, run = [], train_ops.sgd_pass
+    monkeypatch.setattr(train_ops, "sgd_pass", lambda *args: together.append(len(set(args[-1]))) or run(*args))
+    cfg = train_ops.TrainConfig(profile="full", hidden=4)
+    rows = pd.DataFrame({"step": range(80), "clean": "abc.example", "label_id": 1, "shard": np.repeat(np.arange(40) * 3, 2)})
+    changes = list(train_ops._shard_trainer(train_ops.init_model(cfg).flat(), cfg, 0.05, 0, False)([rows]))
+    assert together == [20, 20] and changes[0]["used"][0] == 80
+
+
 def test_small_rates_need_one_round_an_epoch():
     cfg = train_ops.TrainConfig(learning_rate=0.001)
     assert train_ops.share_out(100_000, cfg) == (5, 20_000) and cfg.batch_size == 64
