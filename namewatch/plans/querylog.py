@@ -80,7 +80,7 @@ def threat_first_seen(spark: SparkSession, data_dir: str, model_id: str = DEFAUL
         "clean", "prediction", "first_ts", "last_ts", "n", "clients", "first_client")
 
 
-def approx_top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 50,
+def approx_top_threat_names(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL, k: int = 100,
                             scored_dir: str | None = None) -> DataFrame:
     return querylog.heavy_threat_names(classified_log(spark, data_dir, model_id, scored_dir), k)
 

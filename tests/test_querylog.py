@@ -239,6 +239,13 @@ def test_heavy_threat_names_among_many_unique_ones(spark):
     assert all(abs(n - (20_000 if x == "hot.example" else 700)) <= 4 / 3000 * 61_000 for x, n in got.items())
 
 
+def test_all_names_above_a_hundredth_are_heavy(spark):
+    """Eighty made-up names with an eightieth of the queries each."""
+    rows = spark.range(8_000).selectExpr("concat('n', id % 80, '.test') as clean", "1 as prediction")
+    got = {r["clean"]: r["n"] for r in querylog_ops.heavy_threat_names(rows).collect()}
+    assert got == {f"n{i}.test": 100 for i in range(80)}
+
+
 def test_heavy_threat_names_caps_at_k(spark):
     """Made-up classified rows: 60 names each hold about 1.3% of the threat
     queries, so more than k = 50 qualify; unique names and benign rows are

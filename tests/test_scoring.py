@@ -7,6 +7,7 @@ gate formulas, independent of the batched kernel the jobs use.
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from namewatch.functions.names import ALPHABET
 from namewatch.operators import kernel
 from namewatch.operators.model_table import load_model
 from namewatch.operators.scoring import score_udf
+from namewatch.operators.training import TrainConfig, init_model
 from namewatch.plans import evaluation, scoring
 from namewatch.sources import read_table
 
@@ -220,3 +222,18 @@ def test_a_task_scores_a_name_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr("namewatch.operators.scoring.NAMES_KEPT", 2)
     again = [r["probability"] for part in score_udf(stored).func(iter(batches)) for r in part.to_pylist()]
     assert np.allclose(got, again, atol=1e-12) and got[0] == got[2] == got[7] and got[0] != got[1]
+
+
+def test_memory_does_not_grow_with_the_names_read_at_once():
+    """States equal those of the pass that keeps every step; names are random tokens."""
+    rng = np.random.default_rng(3)
+    m = init_model(TrainConfig(profile="full"))
+    w = kernel.Weights(m.W, m.b, m.Wy, m.by)
+    lengths, tokens = rng.integers(1, 30, 20_000).astype(np.int32), rng.integers(0, 40, (20_000, 30)).astype(np.int8)
+    tracemalloc.start()
+    states = kernel.run_forward(tokens, lengths, w)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < states.nbytes + 5_000_000
+    kept, _, _ = kernel.run_forward(tokens[:700], lengths[:700], w, keep=True)
+    assert np.allclose(states[:700], kept, atol=1e-12)
