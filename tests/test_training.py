@@ -197,6 +197,24 @@ def test_small_rates_need_one_round_an_epoch():
     assert train_ops.TrainConfig(learning_rate=0.05).batch_size == 8
 
 
+@pytest.mark.parametrize("rate", [0.001, 0.05])
+def test_batches_do_not_wait_for_long_names(spark, rate):
+    """Shards keep their draws.  The names are made up: a fifth of them are long."""
+    cfg = train_ops.TrainConfig(learning_rate=rate)
+    n, block, size = 2_500, 1_000, cfg.batch_size
+    draws = spark.range(2 * n).selectExpr("cast(id div 2500 as int) epoch", "id % 2500 step", "id draw",
+                                          "repeat('x', cast(if(rand(3) < 0.2, 60, 10) + 20 * rand(4) as int)) clean")
+    got = train_ops.in_batches(draws, block, cfg).toPandas().sort_values(["epoch", "step"])
+    assert sorted(got["draw"]) == list(range(2 * n))
+    assert (got["step"].to_numpy() == np.tile(np.arange(n), 2)).all()
+    assert (got["draw"] % n // block == got["step"] // block).all()
+    lengths = got["clean"].str.len().to_numpy()[:block // size * size].reshape(-1, size)
+    if rate == 0.001:
+        assert lengths.max(axis=1).mean() < 1.2 * lengths.mean()
+    else:
+        assert set((lengths > 40).sum(axis=1)) <= {1, 2}
+
+
 def test_share_out():
     cfg = train_ops.TrainConfig(learning_rate=0.05)
     assert train_ops.share_out(470, cfg) == (1, 470)
